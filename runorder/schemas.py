@@ -145,3 +145,6 @@ RECORD_SCHEMAS = {
     "position": POSITION_RECORD,
     "weather": WEATHER_RECORD,
 }
+
+# Position records with every field read as text, to check them before typing.
+POSITION_RECORD_TEXT = StructType([StructField(f.name, StringType(), True) for f in POSITION_RECORD.fields])
