@@ -75,37 +75,55 @@ def rank_moves(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank
     )
 
 
-def duels(runs: DataFrame, dense: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+def duels(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """(series, driver_a, driver_b, events_ahead) for every ordered pair of lineup members.
 
-    Whether a runs ahead of b can change only where a or b starts a run. At
-    each run start of a member x, x's rank comes from the run and every other
-    member's rank from the dense timeline; the resulting 0/1 indicator per pair
-    is itself a change log, whose runs are summed. Work grows with runs x
-    lineup size, not events x lineup size squared.
+    The runs of two members overlap in intervals, and each overlap begins
+    where one of the two starts a run. So for every run start of a member x
+    and every other member y, y's run holding that event is looked up (an
+    equi-join on the event), and the overlap [start, min(ends)] is credited to
+    whichever of the two ranks ahead. An overlap where both start a run at
+    once is counted from the smaller member only. Work grows with
+    runs x lineup size, not events x lineup size squared, and no pairwise
+    window is needed.
     """
-    members = runs.select(series, F.col(entity).alias("_other")).distinct()
-    starts = runs.select(series, entity, F.col("start").alias(EVENT), F.col(rank).alias("_own"))
-    other_rank = dense.select(series, F.col(entity).alias("_other"), EVENT, F.col(rank).alias("_theirs"))
-    at_start = (
-        starts.join(members, series).where(F.col(entity) != F.col("_other"))
-        .join(other_rank, [series, "_other", EVENT])
+    members = runs.select(series, F.col(entity).alias("_y")).distinct()
+    starts = runs.select(
+        series, F.col(entity).alias("_x"), F.col("start").alias(EVENT), F.col("end").alias("_x_end"),
+        F.col(rank).alias("_x_rank"),
     )
-    ahead = lambda mine, theirs: F.coalesce(F.col(mine) < F.col(theirs), F.lit(False)).cast("long")
-    pair_changes = at_start.select(
-        series, F.col(entity).alias("driver_a"), F.col("_other").alias("driver_b"), EVENT,
-        ahead("_own", "_theirs").alias("_ahead"),
-    ).unionByName(at_start.select(
-        series, F.col("_other").alias("driver_a"), F.col(entity).alias("driver_b"), EVENT,
-        ahead("_theirs", "_own").alias("_ahead"),
-    )).distinct()
-    pair_changes = pair_changes.withColumn("_pair", F.struct("driver_a", "driver_b"))
-    pair_runs = timeline.rank_runs(pair_changes, series, "_pair", "_ahead")
+    holding = expand_runs_keeping(runs, series, entity, rank).select(
+        series, F.col(entity).alias("_y"), EVENT, F.col("start").alias("_y_start"),
+        F.col("end").alias("_y_end"), F.col(rank).alias("_y_rank"),
+    )
+    overlaps = (
+        starts.join(members, series).where(F.col("_x") != F.col("_y"))
+        .join(holding, [series, "_y", EVENT])
+        .where((F.col("_y_start") < F.col(EVENT)) | ((F.col("_y_start") == F.col(EVENT)) & (F.col("_x") < F.col("_y"))))
+        .withColumn("_len", F.least("_x_end", "_y_end") - F.col(EVENT) + 1)
+    )
+    x_ahead = F.coalesce(F.col("_x_rank") < F.col("_y_rank"), F.lit(False))
+    y_ahead = F.coalesce(F.col("_y_rank") < F.col("_x_rank"), F.lit(False))
+    credits = overlaps.select(
+        series, F.col("_x").alias("driver_a"), F.col("_y").alias("driver_b"),
+        F.when(x_ahead, F.col("_len")).otherwise(0).alias("_n"),
+    ).unionByName(overlaps.select(
+        series, F.col("_y").alias("driver_a"), F.col("_x").alias("driver_b"),
+        F.when(y_ahead, F.col("_len")).otherwise(0).alias("_n"),
+    ))
+    return credits.groupBy(series, "driver_a", "driver_b").agg(F.sum("_n").cast("long").alias("events_ahead"))
+
+
+def expand_runs_keeping(runs: DataFrame, series: str, entity: str, rank: str) -> DataFrame:
+    """The dense rows of runs, each keeping its run's start and end."""
+    chunk = "_ro_chunk"
+    k = F.lit(timeline.RUN_CHUNK)
+    lo = F.greatest(F.col("start"), F.col(chunk) * k).cast("int")
+    hi = F.least(F.col("end"), F.col(chunk) * k + k - 1).cast("int")
     return (
-        pair_runs.groupBy(series, "_pair")
-        .agg(F.sum(F.when(F.col("_ahead") == 1, F.col("end") - F.col("start") + 1).otherwise(0)).alias("events_ahead"))
-        .select(series, F.col("_pair.driver_a").alias("driver_a"), F.col("_pair.driver_b").alias("driver_b"),
-                F.col("events_ahead").cast("long"))
+        runs.withColumn(chunk, F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k))))
+        .withColumn(EVENT, F.explode(F.sequence(lo, hi)))
+        .select(series, entity, EVENT, rank, "start", "end")
     )
 
 

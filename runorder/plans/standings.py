@@ -145,8 +145,8 @@ GROUP BY ALL"""
 
 def head_to_head(spark: SparkSession, base: str) -> DataFrame:
     """For each ordered pair of lineup drivers of a Race session, events at which a ran ahead of b."""
-    _, changes, runs = _race_runs(spark, base)
-    return standings.duels(runs, timeline.dense_timeline(changes))
+    _, _, runs = _race_runs(spark, base)
+    return standings.duels(runs)
 
 
 CIRCUIT_WINNERS_SQL = "WITH " + RACE_CTES + LEADERS_CTE + """,
