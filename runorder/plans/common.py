@@ -24,8 +24,10 @@ def race_rows(t: Tables, location: str | None = None) -> DataFrame:
 def race_changes(t: Tables, location: str | None = None, reused: bool = False) -> DataFrame:
     """First reports of every Race session, numbered by event.
 
-    With ``reused`` the numbered log is materialised once, for jobs that read
-    it along several branches.
+    With ``reused`` the numbered log is written once below the checkpoint
+    folder, for jobs that read it along several branches (standings, reshaping,
+    weather); without the copy each branch would repeat the scan, the merge of
+    repeated reports and the numbering.
     """
     changes = timeline.numbered_changes(race_rows(t, location))
     return materialize(changes) if reused else changes

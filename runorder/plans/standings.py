@@ -69,7 +69,7 @@ RACE_LEADERS_SQL = "WITH " + RACE_CTES + LEADERS_CTE + """
 SELECT l.session_key, l.event_no, e.event_time, l.leader FROM leaders l JOIN event_time e USING (session_key, event_no)"""
 
 
-def _leaders_with_times(changes: DataFrame) -> DataFrame:
+def leaders_with_times(changes: DataFrame) -> DataFrame:
     dense = timeline.dense_timeline(changes)
     times = changes.groupBy("session_key", "event_no").agg(F.min("date").alias("event_time"))
     return standings.leaders(dense).join(times, ["session_key", "event_no"])
@@ -78,7 +78,7 @@ def _leaders_with_times(changes: DataFrame) -> DataFrame:
 def race_leaders(spark: SparkSession, base: str) -> DataFrame:
     """Who led each Race session at each event, with the event's instant."""
     changes = race_changes(tables(spark, base), reused=True)
-    return _leaders_with_times(changes).select("session_key", "event_no", "event_time", "leader")
+    return leaders_with_times(changes).select("session_key", "event_no", "event_time", "leader")
 
 
 LEAD_CHANGES_SQL = "WITH " + RACE_CTES + LEADERS_CTE + """
@@ -112,7 +112,7 @@ FROM d WHERE leader IS NOT NULL GROUP BY ALL"""
 def time_led(spark: SparkSession, base: str) -> DataFrame:
     """Events and seconds each driver led each Race session; the last event lasts 0 s."""
     changes = race_changes(tables(spark, base), reused=True)
-    led = _leaders_with_times(changes)
+    led = leaders_with_times(changes)
     with_next = standings.next_event(led, "session_key", ["event_time"])
     duration = F.coalesce(
         (F.unix_micros("event_time_next") - F.unix_micros("event_time")) / F.lit(1_000_000.0), F.lit(0.0)

@@ -11,6 +11,7 @@ from runorder.operators.broadcast import checked_broadcast
 from runorder.operators.relational import session_keys
 from runorder.plans.common import race_changes, tables
 from runorder.plans.race import RACE_CTES
+from runorder.plans.standings import LEADERS_CTE, leaders_with_times
 
 # Readings below this are sensor glitches (the feed writes -999.0), not temperatures.
 MIN_VALID_AIR_TEMPERATURE = -50.0
@@ -58,7 +59,8 @@ def wet_sessions(spark: SparkSession, base: str) -> DataFrame:
     return keys.join(wet, "session_key", "left").select("session_key", F.coalesce("_wet", F.lit(False)).alias("wet"))
 
 
-WEATHER_AT_EVENTS_SQL = "WITH " + RACE_CTES + """,
+# DuckDB CTEs: the latest reading at or before each Race event (``wae``).
+WEATHER_PICK_CTES = """,
 et AS (SELECT session_key, event_no, min(date) AS t FROM ev GROUP BY ALL),
 r AS (SELECT DISTINCT session_key, date, air_temperature, track_temperature, rainfall FROM weather
       WHERE session_key IS NOT NULL AND date IS NOT NULL),
@@ -68,15 +70,17 @@ pick AS (
 first_reading AS (
   SELECT session_key, date, air_temperature, track_temperature, rainfall FROM r
   QUALIFY row_number() OVER (PARTITION BY session_key, date
-    ORDER BY air_temperature NULLS LAST, track_temperature NULLS LAST, rainfall NULLS LAST) = 1)
-SELECT p.session_key, p.event_no, p.reading_time, f.air_temperature, f.track_temperature, f.rainfall
-FROM pick p LEFT JOIN first_reading f ON f.session_key = p.session_key AND f.date = p.reading_time"""
+    ORDER BY air_temperature NULLS LAST, track_temperature NULLS LAST, rainfall NULLS LAST) = 1),
+wae AS (
+  SELECT p.session_key, p.event_no, p.reading_time, f.air_temperature, f.track_temperature, f.rainfall
+  FROM pick p LEFT JOIN first_reading f ON f.session_key = p.session_key AND f.date = p.reading_time)
+"""
 
+WEATHER_AT_EVENTS_SQL = "WITH " + RACE_CTES + WEATHER_PICK_CTES + "SELECT * FROM wae"
 
-def weather_at_events(spark: SparkSession, base: str) -> DataFrame:
-    """The latest weather reading at or before each event of every Race session."""
-    t = tables(spark, base)
-    changes = race_changes(t, reused=True)
+
+def weather_at_events_of(t, changes: DataFrame) -> DataFrame:
+    """(session_key, event_no, reading_time, air_temperature, track_temperature, rainfall) per event."""
     events = changes.groupBy("session_key", "event_no").agg(F.min("date").alias("date"))
     readings = t.weather.where(F.col("session_key").isNotNull() & F.col("date").isNotNull()).select(
         "session_key", "date", "air_temperature", "track_temperature", "rainfall"
@@ -103,6 +107,33 @@ def weather_at_events(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def weather_at_events(spark: SparkSession, base: str) -> DataFrame:
+    """The latest weather reading at or before each event of every Race session."""
+    t = tables(spark, base)
+    return weather_at_events_of(t, race_changes(t, reused=True))
+
+
+WET_RACE_EVENTS_SQL = "WITH " + RACE_CTES + LEADERS_CTE + WEATHER_PICK_CTES + """
+SELECT l.session_key, l.event_no, e.event_time, l.leader, w.air_temperature, w.track_temperature
+FROM leaders l JOIN event_time e USING (session_key, event_no) JOIN wae w USING (session_key, event_no)
+WHERE w.rainfall = 1"""
+
+
+def wet_race_events(spark: SparkSession, base: str) -> DataFrame:
+    """Race events run while the latest weather reading reported rain, with the leader then.
+
+    For comparing who leads in the wet: the as-of weather of each event joined
+    to the event's leader.
+    """
+    t = tables(spark, base)
+    changes = race_changes(t, reused=True)
+    wet = weather_at_events_of(t, changes).where(F.col("rainfall") == 1)
+    led = leaders_with_times(changes)
+    return led.join(wet, ["session_key", "event_no"]).select(
+        "session_key", "event_no", "event_time", "leader", "air_temperature", "track_temperature"
+    )
+
+
 POSITIONS_AT_WEATHER_READINGS_SQL = "WITH " + RACE_CTES + """,
 et AS (SELECT session_key, event_no, min(date) AS t FROM ev GROUP BY ALL),
 probes AS (SELECT DISTINCT session_key, date AS reading_time FROM weather

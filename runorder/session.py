@@ -45,14 +45,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet below the checkpoint folder and continue from the written copy.
 
     Used where several branches of a job read the same expensive
     intermediate: each branch then scans the copy instead of recomputing it,
-    and a lost executor costs a re-read, not a recomputation.
+    the lineage is cut there, and a lost executor costs a re-read, not a
+    recomputation. The copy is a columnar table, which writes and scans faster
+    than an RDD checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
