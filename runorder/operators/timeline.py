@@ -121,18 +121,23 @@ def _runs(changes: DataFrame, series: str, entity: str, rank: str) -> DataFrame:
     return runs.unionByName(lead_in)
 
 
-def expand_runs(runs: DataFrame, series: str = SERIES, entity: str | None = ENTITY, rank: str | None = RANK) -> DataFrame:
-    """One row per event of each run [start, end], built in chunks so no array grows past RUN_CHUNK."""
+def expand_runs(runs: DataFrame, series: str = SERIES, entity: str | None = ENTITY, rank: str | None = RANK,
+                spread: bool = False) -> DataFrame:
+    """One row per event of each run [start, end], built in chunks so no array grows past RUN_CHUNK.
+
+    With ``spread`` the chunk rows (one per RUN_CHUNK events) are shuffled
+    before they are expanded, so a run as long as a whole huge session is
+    expanded by many tasks; use it where runs are few and long.
+    """
     chunk = "_ro_chunk"
     k = F.lit(RUN_CHUNK)
     lo = F.greatest(F.col("start"), F.col(chunk) * k).cast("int")
     hi = F.least(F.col("end"), F.col(chunk) * k + k - 1).cast("int")
     cols = [c for c in (series, entity, EVENT, rank) if c is not None]
-    return (
-        runs.withColumn(chunk, F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k))))
-        .withColumn(EVENT, F.explode(F.sequence(lo, hi)))
-        .select(*cols)
-    )
+    chunks = runs.withColumn(chunk, F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k))))
+    if spread:
+        chunks = chunks.repartition(*[c for c in (series, entity, chunk) if c is not None])
+    return chunks.withColumn(EVENT, F.explode(F.sequence(lo, hi))).select(*cols)
 
 
 def dense_timeline(changes: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
@@ -148,7 +153,7 @@ def event_spine(changes: DataFrame, series: str = SERIES) -> DataFrame:
     """The gap-free event axis 1..N of each series: (series, event_no)."""
     totals = event_counts(changes, series, EVENT, "events")
     runs = totals.select(series, F.lit(1).alias("start"), F.col("events").alias("end"))
-    return expand_runs(runs, series, None, None)
+    return expand_runs(runs, series, None, None, spread=True)
 
 
 def event_instants(changes: DataFrame, series: str = SERIES, time: str = TIME) -> DataFrame:

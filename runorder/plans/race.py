@@ -195,7 +195,7 @@ def event_driver_grid(spark: SparkSession, base: str) -> DataFrame:
     runs = starters.join(totals, timeline.SERIES).select(
         timeline.SERIES, timeline.ENTITY, F.lit(1).alias("start"), F.col("events").alias("end")
     )
-    return timeline.expand_runs(runs, rank=None).select("session_key", "event_no", "driver_number")
+    return timeline.expand_runs(runs, rank=None, spread=True).select("session_key", "event_no", "driver_number")
 
 
 SESSION_EVENT_COUNTS_SQL = "WITH " + RACE_CTES + "SELECT session_key, events FROM n_events"
