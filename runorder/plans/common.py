@@ -34,7 +34,12 @@ def race_changes(t: Tables, location: str | None = None, reused: bool = False) -
 
 
 def race_timeline_of(t: Tables, location: str | None = None) -> DataFrame:
-    return timeline.dense_timeline(race_changes(t, location))
+    """The dense Race timeline, built from one written copy of the numbered log.
+
+    The fill reads the log along several branches (successor search, block
+    heads, event counts); without the copy each would rescan positions.
+    """
+    return timeline.dense_timeline(race_changes(t, location, reused=True))
 
 
 def numbered_rows(rows: DataFrame, series: str = "session_key", time: str = "date") -> DataFrame:
