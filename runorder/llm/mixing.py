@@ -73,13 +73,25 @@ def settle(size: np.ndarray, chance: np.ndarray, rng: np.random.Generator) -> np
     return chance
 
 
-def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """The last undecided documents, two at most, rounded so that the words come nearest to their total."""
+def land(size: np.ndarray, start: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """``chance`` with the undecided documents, two at most, rounded to the nearest total of words.
+
+    The total is that of ``start``, the chances before settling. If a long document makes the difference too
+    large, the one decided document that mends it best is decided the other way.
+    """
+    wanted = float(size @ start)
     rows = np.flatnonzero((chance > 0) & (chance < 1))
-    wanted = float(size[rows] @ chance[rows])
-    choices = [[(k >> j) & 1 for j in range(len(rows))] for k in range(2 ** len(rows))]
     chance = chance.copy()
-    chance[rows] = min(choices, key=lambda c: (abs(float(size[rows] @ np.array(c, float)) - wanted), c))
+    base = wanted - float(size @ np.where((chance > 0) & (chance < 1), 0, chance))
+    choices = [[(k >> j) & 1 for j in range(len(rows))] for k in range(2 ** len(rows))]
+    chance[rows] = min(choices, key=lambda c: (abs(base - float(size[rows] @ np.array(c, float))), c))
+    missing = wanted - float(size @ chance)
+    free = np.flatnonzero((start > 0) & (start < 1))
+    if len(free):
+        after = np.abs(missing - np.where(chance[free] == 1, -size[free], size[free]))
+        if after.min() < abs(missing):
+            best = free[int(after.argmin())]
+            chance[best] = 1 - chance[best]
     return chance
 
 
@@ -87,11 +99,10 @@ def block_settler(seed: int, depth: int, last: bool) -> Callable[[pd.DataFrame],
     """Settles one block; in the last round what stays undecided is landed."""
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first: those left over at the end are short, and rounding them costs few words.
-        part = part.sort_values(["size", "id"], ascending=[False, True], kind="stable")
-        size, chance = part["size"].to_numpy(), part["chance"].to_numpy()
-        chance = settle(size, chance, np.random.default_rng([seed, depth, int(part["block"].iloc[0])]))
-        return part.assign(chance=land(size, chance) if last else chance).drop(columns="block")
+        part = part.sort_values(["id", "size"], kind="stable")
+        size, start = part["size"].to_numpy(), part["chance"].to_numpy()
+        chance = settle(size, start, np.random.default_rng([seed, depth, int(part["block"].iloc[0])]))
+        return part.assign(chance=land(size, start, chance) if last else chance).drop(columns="block")
 
     return run
 
