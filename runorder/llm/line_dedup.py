@@ -56,9 +56,10 @@ def line_windows(docs: DataFrame, doc_id: str, text: str, min_bytes: int) -> Dat
     """
     def around(lines):
         def at(line, i):
-            low = F.greatest(i - (WINDOW_LINES - 1), F.lit(0))
-            after = F.slice(lines, i + 1, F.lit(WINDOW_LINES))
-            before = F.reverse(F.slice(lines, low + 1, i - low + 1))
+            # By element, as slicing copies the whole array every time.
+            part = lambda end: F.transform(F.sequence(i, end), lambda j: F.get(lines, j))
+            after = part(F.least(i + (WINDOW_LINES - 1), F.size(lines) - 1))
+            before = part(F.greatest(i - (WINDOW_LINES - 1), F.lit(0)))
             found = lambda part, direction: F.struct(line["line"].alias("at"), window(part, min_bytes, direction).alias("w"))
             return F.when(line["bytes"] >= min_bytes, F.array(found(F.array(line), 1))).otherwise(
                 F.array(found(after, 1), found(before, -1)))
