@@ -83,8 +83,8 @@ def match_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
                     stack.append((row.key, row.path, row.host + row.path, row.verdict))
                 else:
                     found.append(next(((r[2], r[3]) for r in reversed(stack) if row.path.startswith(r[1])), (None, None)))
-            pages_only = batch[batch["kind"] == 1][["id", "host", "path"]]
-            yield pages_only.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+            if found:
+                yield batch[batch["kind"] == 1][["id", "host", "path"]].assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
     ordered = both.repartition("part").sortWithinPartitions("part", "key", "kind", "depth")
     id_type = urls.schema["id"].dataType.simpleString()
