@@ -1,13 +1,14 @@
 """Storing results as tables.
 
 Every store writes a new version folder below the output root and then points
-a catalog table at it. A reader sees the old version until the new one is
-complete, a stopped write leaves the old table in place, and nothing already
-stored is deleted: the swap drops only the catalog entry of an external table.
+a catalog view at it, in one operation. A reader sees the old version until the
+new one is complete, a stop at any point leaves a readable table, and nothing
+already stored is deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -31,6 +32,15 @@ def new_version_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{_check(name)}/v{stamp}_{uuid.uuid4().hex[:8]}"
 
 
+def _point(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {_check(name)} AS SELECT * FROM {fmt}.`{path}`")
+
+
+def folder_table(name: str, folder: str) -> str:
+    """A table name of its own for each data folder."""
+    return f"{_check(name)}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def store(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as the new version of table ``name`` and return the stored rows.
 
@@ -42,10 +52,7 @@ def store(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {_check(name)}")
-    spark.catalog.createTable(name, path=path, source=fmt)
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    _point(spark, name, path, fmt)
     return spark.read.format(fmt).load(path)
 
 
@@ -62,7 +69,7 @@ def create_if_absent(spark: SparkSession, name: str, schema: StructType, fmt: st
     if not spark.catalog.tableExists(_check(name)):
         path = new_version_path(spark, name)
         spark.createDataFrame([], schema).write.mode("errorifexists").format(fmt).save(path)
-        spark.catalog.createTable(name, path=path, source=fmt)
+        _point(spark, name, path, fmt)
     return spark.table(name)
 
 

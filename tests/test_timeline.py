@@ -1,50 +1,38 @@
 """The dense timeline on a recorded race and on hand-made edge cases."""
 import datetime
+import random
 
 from pyspark.sql import functions as F
 
 from runorder.operators import timeline
 from runorder.operators.ordered import number_instants
 
-# A recorded race: 119 events of 20 cars, as "event:car=rank,car=rank ...".
-GOLDEN_RACE = """
-1:1=1,63=2,44=3,14=4,55=5,18=6,16=7,23=8,10=9,27=10,31=11,22=12,4=13,20=14,21=15,81=16,24=17,2=18,77=19,11=20
-2:63=1,1=2 3:44=2,1=3 4:55=4,14=5 5:23=6,18=7,16=8 6:10=8,16=9 7:31=9,16=10,27=11 8:27=10,16=11 9:22=11,16=12
-10:4=12,16=13 11:20=13,16=14 12:81=14,16=15,21=16 13:24=15,16=16,21=17 14:21=16,16=17 15:2=17,16=18
-16:11=18,16=19,77=20 17:77=19,16=20 18:27=9,31=10 19:22=10,31=11 20:4=11,31=12 21:20=12,31=13 22:81=13,31=14
-23:21=14,31=15,24=16 24:77=17,2=18,11=19 25:11=18,2=19 26:11=17,77=18 27:11=16,24=17 28:44=1,63=2 29:1=2,63=3
-30:14=3,63=4,55=5 31:18=4,63=5,55=6,23=7 32:10=5,63=6,55=7,23=8 33:27=6,63=7,55=8,23=9 34:22=9,23=10
-35:4=10,23=11 36:81=11,23=12,20=13 37:21=12,23=13,20=14 38:31=13,23=14,20=15 39:11=14,23=15,20=16
-40:24=15,23=16,20=17 41:77=16,23=17,20=18 42:2=17,23=18,20=19 43:20=18,23=19 44:22=8,55=9 45:4=9,55=10
-46:81=10,55=11 47:11=13,31=14 48:2=16,77=17 49:10=4,18=5 50:63=5,18=6,27=7 51:55=10,81=11
-52:24=12,21=13,11=14,31=15 53:31=13,21=14,11=15 54:20=14,21=15,11=16,2=17,77=18 55:2=15,21=16,11=17
-56:11=16,21=17 57:55=9,4=10 58:1=1,44=2 59:55=8,22=9 60:63=4,10=5 61:11=15,2=16 62:55=7,27=8 63:4=9,22=10
-64:55=6,18=7 65:11=14,20=15 66:31=12,24=13 67:11=13,24=14 68:10=4,63=5 69:55=5,63=6 70:18=6,63=7 71:27=7,63=8
-72:4=8,63=9 73:22=9,63=10 74:81=10,63=11 75:31=11,63=12 76:11=12,63=13 77:24=13,63=14 78:20=14,63=15
-79:2=15,63=16 80:77=16,63=17,21=18 81:21=17,63=18 82:21=16,77=17 83:11=11,31=12 84:11=10,81=11 85:11=9,22=10
-86:55=4,10=5 87:31=11,81=12 88:31=10,22=11 89:77=16,21=17 90:81=11,22=12 91:24=12,22=13 92:20=13,22=14
-93:77=15,2=16 94:20=12,24=13 95:21=16,2=17 96:11=8,4=9 97:11=7,27=8 98:2=16,21=17 99:4=8,27=9 100:24=12,20=13
-101:22=13,20=14 102:77=14,20=15 103:2=15,20=16 104:21=16,20=17 105:22=12,24=13 106:21=15,2=16 107:18=5,10=6
-108:11=6,10=7 109:4=7,10=8 110:27=8,10=9 111:81=9,10=10,31=11 112:24=10,10=11,31=12,22=13
-113:22=11,10=12,31=13 114:77=12,10=13,31=14 115:18=4,11=5,4=6,27=7,55=8 116:81=8,55=9 117:24=9,55=10
-118:22=10,55=11 119:77=11,55=12
-"""
-
 START = datetime.datetime(2023, 4, 2, 5, 0, 0)
 
 
-def golden_rows():
-    rows, seq = [], 0
-    for token in GOLDEN_RACE.split():
-        event, changes = token.split(":")
-        for change in changes.split(","):
-            car, rank = change.split("=")
-            # One instant per event: a fixed start plus event_no seconds.
-            rows.append((1, int(car), int(rank), START + datetime.timedelta(seconds=int(event)), seq))
-            seq += 1
+def race_rows(cars=20, events=120, seed=3):
+    """A made-up race: at every event neighbours in the running order change places; now and then a car falls far back."""
+    rng = random.Random(seed)
+    order = rng.sample(range(1, 99), cars)
+    rows = [(1, car, rank, START, rank) for rank, car in enumerate(order, 1)]
+    for event in range(1, events):
+        before = list(order)
+        at = rng.randrange(cars - 1)
+        order.insert(rng.randrange(at + 1, cars) if event % 9 == 0 else at + 1, order.pop(at))
+        changed = [(car, rank) for rank, car in enumerate(order, 1) if before[rank - 1] != car]
+        rows += [(1, car, rank, START + datetime.timedelta(seconds=event), len(rows) + i) for i, (car, rank) in enumerate(changed)]
     return rows
 
 
+def ranks_by_loop(rows):
+    """(car, event) -> rank, by replaying the changes instant by instant."""
+    ranks, out = {}, {}
+    for event, instant in enumerate(sorted({r[3] for r in rows}), 1):
+        ranks.update({car: rank for _, car, rank, date, _ in rows if date == instant})
+        out.update({(car, event): rank for car, rank in ranks.items()})
+    return out
+
+
 SCHEMA = "session_key bigint, driver_number bigint, position bigint, date timestamp, ingest_seq bigint"
 
 
@@ -53,26 +41,15 @@ def dense_of(spark, rows, partitions=4):
     return timeline.dense_timeline(timeline.numbered_changes(df))
 
 
-def order_at(dense, event):
-    at = dense.where(F.col("event_no") == event).orderBy("position").collect()
-    return [r.driver_number for r in at]
-
-
-def test_golden_race(spark):
-    rows = golden_rows()
-    assert len(rows) == 294
-    dense = dense_of(spark, rows)
-    assert dense.count() == 2380
-    assert dense.agg(F.sum(F.col("event_no") * F.col("driver_number") * F.col("position"))).first()[0] == 44_096_845
-    assert order_at(dense, 17) == [63, 44, 1, 55, 14, 23, 18, 10, 31, 27, 22, 4, 20, 81, 24, 21, 2, 11, 77, 16]
-    assert order_at(dense, 58) == [1, 44, 14, 10, 63, 18, 27, 22, 55, 4, 81, 24, 31, 20, 2, 11, 21, 77, 23, 16]
-    assert order_at(dense, 119) == [1, 44, 14, 18, 11, 4, 27, 81, 24, 22, 77, 55, 10, 31, 21, 2, 20, 63, 23, 16]
-    perms = dense.groupBy("event_no").agg(F.sort_array(F.collect_list("position")).alias("p"))
-    assert perms.where(F.col("p") != F.sequence(F.lit(1), F.lit(20)).cast("array<bigint>")).count() == 0
+def test_timeline_replays_a_race(spark):
+    rows = race_rows()
+    dense = {(r.driver_number, r.event_no): r.position for r in dense_of(spark, rows).collect()}
+    assert len(dense) == 20 * 120
+    assert dense == ranks_by_loop(rows)
 
 
 def test_result_does_not_depend_on_partitioning(spark):
-    rows = golden_rows()
+    rows = race_rows()
     a = sorted(dense_of(spark, rows, 1).collect())
     b = sorted(dense_of(spark, list(reversed(rows)), 7).collect())
     assert a == b
