@@ -14,26 +14,31 @@ from pyspark.sql import functions as F
 from runorder.operators.timeline import ENTITY, EVENT, RANK, SERIES
 
 
-def series_arrays(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK,
+def series_arrays(runs: DataFrame, series: str | list[str] = SERIES, entity: str = ENTITY, rank: str = RANK,
                   out: str = "positions") -> DataFrame:
-    """(series, entity, out): ranks at events 1..N in order, nulls in place."""
-    gathered = runs.groupBy(series, entity).agg(
+    """(series, entity, out): ranks at events 1..N in order, nulls in place.
+
+    ``series`` may be several columns, such as a series and the chunk of a split run.
+    """
+    keys = [series, entity] if isinstance(series, str) else [*series, entity]
+    gathered = runs.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("start", "end", F.col(rank).alias("r")))).alias("_runs")
     )
     expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["r"], (r["end"] - r["start"] + 1).cast("int"))))
-    return gathered.select(series, entity, expanded.alias(out))
+    return gathered.select(*keys, expanded.alias(out))
 
 
-def zip_with_labels(arrays: DataFrame, labels: DataFrame, series: str = SERIES, entity: str = ENTITY,
+def zip_with_labels(arrays: DataFrame, labels: DataFrame, series: str | list[str] = SERIES, entity: str = ENTITY,
                     values: str = "positions", label_list: str = "labels") -> DataFrame:
     """Align each member's value list with its series' label list, null-padding the shorter.
 
     Output: (series, entity, event_no, value) with event_no the k-th label.
     """
-    zipped = arrays.join(labels, series).select(
-        series, entity, F.inline(F.arrays_zip(F.col(label_list).alias("l"), F.col(values).alias("v")))
+    keys = [series] if isinstance(series, str) else series
+    zipped = arrays.join(labels, keys).select(
+        *keys, entity, F.inline(F.arrays_zip(F.col(label_list).alias("l"), F.col(values).alias("v")))
     )
-    return zipped.select(series, entity, F.col("l").alias(EVENT), F.col("v").alias(RANK))
+    return zipped.select(*keys, entity, F.col("l").alias(EVENT), F.col("v").alias(RANK))
 
 
 def pivot_members(dense: DataFrame, members: list, series: str = SERIES, entity: str = ENTITY,

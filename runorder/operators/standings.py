@@ -58,11 +58,16 @@ def time_at_rank(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, ra
     )
 
 
+def rank_steps(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """Boundaries of consecutive known runs: (series, entity, start, before, rank); both ranks may be equal."""
+    known = runs.where(F.col(rank).isNotNull())
+    before = known.select(series, entity, (F.col("end") + 1).alias("start"), F.col(rank).alias("before"))
+    return known.join(before, [series, entity, "start"]).select(series, entity, "start", "before", rank)
+
+
 def rank_moves(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """Places won and lost per member, from the boundaries between consecutive known runs."""
-    known = runs.where(F.col(rank).isNotNull())
-    before = known.select(series, entity, (F.col("end") + 1).alias("start"), F.col(rank).alias("_before"))
-    d = known.join(before, [series, entity, "start"]).select(series, entity, (F.col("_before") - F.col(rank)).alias("d"))
+    d = rank_steps(runs, series, entity, rank).select(series, entity, (F.col("before") - F.col(rank)).alias("d"))
     moves = d.groupBy(series, entity).agg(
         F.sum(F.when(F.col("d") > 0, F.col("d")).otherwise(0)).alias("places_won"),
         F.sum(F.when(F.col("d") < 0, -F.col("d")).otherwise(0)).alias("places_lost"),
@@ -75,56 +80,57 @@ def rank_moves(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank
     )
 
 
+def recovered_losses(runs: DataFrame, within: int, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """(series, entity, losses, recovered, places_recovered) of every member.
+
+    A loss is recovered if the member is back at its old rank, or better, at one
+    of the next ``within`` events. Only a run that starts in that time can bring
+    it back, so losses and later runs meet in blocks of ``within`` events.
+    """
+    steps = rank_steps(runs, series, entity, rank)
+    block = F.floor(F.col("start") / F.lit(within))
+    later = steps.select(series, entity, F.col("start").alias("_at"), F.col(rank).alias("_then"),
+                         F.explode(F.array(block, block - 1)).alias("_block"))
+    back = F.col("_at").between(F.col("start") + 1, F.col("start") + within) & (F.col("_then") <= F.col("before"))
+    losses = (
+        steps.where(F.col(rank) > F.col("before")).withColumn("_block", block)
+        .join(later, [series, entity, "_block"], "left")
+        .groupBy(series, entity, "start", (F.col(rank) - F.col("before")).alias("_places"))
+        .agg(F.max(F.coalesce(back, F.lit(False))).alias("_back"))
+    )
+    counts = losses.groupBy(series, entity).agg(
+        F.count("*").alias("losses"), F.count_if("_back").alias("recovered"),
+        F.sum(F.when(F.col("_back"), F.col("_places"))).alias("places_recovered"),
+    )
+    members = runs.select(series, entity).distinct()
+    return members.join(counts, [series, entity], "left").na.fill(0, ["losses", "recovered", "places_recovered"])
+
+
 def duels(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """(series, driver_a, driver_b, events_ahead) for every ordered pair of lineup members.
 
     The runs of two members overlap in intervals, and each overlap begins
-    where one of the two starts a run. So for every run start of a member x
-    and every other member y, y's run holding that event is looked up (an
-    equi-join on the event), and the overlap [start, min(ends)] is credited to
-    whichever of the two ranks ahead. An overlap where both start a run at
-    once is counted from the smaller member only. Work grows with
-    runs x lineup size, not events x lineup size squared, and no pairwise
-    window is needed.
+    where one of the two starts a run. So for every run start of a member x the
+    other members' runs that hold this event are looked up, and the overlap
+    [start, min(ends)] is credited to whichever of the two ranks ahead. An
+    overlap where both start a run at once is counted from the smaller member
+    only. Work grows with runs x lineup size, not events x lineup size squared.
     """
-    members = runs.select(series, F.col(entity).alias("_y")).distinct()
     starts = runs.select(
         series, F.col(entity).alias("_x"), F.col("start").alias(EVENT), F.col("end").alias("_x_end"),
         F.col(rank).alias("_x_rank"),
     )
-    holding = expand_runs_keeping(runs, series, entity, rank).select(
-        series, F.col(entity).alias("_y"), EVENT, F.col("start").alias("_y_start"),
-        F.col("end").alias("_y_end"), F.col(rank).alias("_y_rank"),
-    )
-    overlaps = (
-        starts.join(members, series).where(F.col("_x") != F.col("_y"))
-        .join(holding, [series, "_y", EVENT])
-        .where((F.col("_y_start") < F.col(EVENT)) | ((F.col("_y_start") == F.col(EVENT)) & (F.col("_x") < F.col("_y"))))
-        .withColumn("_len", F.least("_x_end", "_y_end") - F.col(EVENT) + 1)
-    )
-    x_ahead = F.coalesce(F.col("_x_rank") < F.col("_y_rank"), F.lit(False))
-    y_ahead = F.coalesce(F.col("_y_rank") < F.col("_x_rank"), F.lit(False))
-    credits = overlaps.select(
-        series, F.col("_x").alias("driver_a"), F.col("_y").alias("driver_b"),
-        F.when(x_ahead, F.col("_len")).otherwise(0).alias("_n"),
-    ).unionByName(overlaps.select(
-        series, F.col("_y").alias("driver_a"), F.col("_x").alias("driver_b"),
-        F.when(y_ahead, F.col("_len")).otherwise(0).alias("_n"),
-    ))
-    return credits.groupBy(series, "driver_a", "driver_b").agg(F.sum("_n").cast("long").alias("events_ahead"))
+    overlaps = timeline.runs_at(starts, runs, series).where(
+        (F.col("start") < F.col(EVENT)) | ((F.col("start") == F.col(EVENT)) & (F.col("_x") < F.col(entity))))
+    length = F.least("_x_end", "end") - F.col(EVENT) + 1
 
+    def credit(a, b, a_rank, b_rank):
+        ahead = F.when(F.col(a_rank) < F.col(b_rank), length).otherwise(0)
+        return F.struct(F.col(a).alias("driver_a"), F.col(b).alias("driver_b"), ahead.alias("_n"))
 
-def expand_runs_keeping(runs: DataFrame, series: str, entity: str, rank: str) -> DataFrame:
-    """The dense rows of runs, each keeping its run's start and end."""
-    chunk = "_ro_chunk"
-    k = F.lit(timeline.RUN_CHUNK)
-    lo = F.greatest(F.col("start"), F.col(chunk) * k).cast("int")
-    hi = F.least(F.col("end"), F.col(chunk) * k + k - 1).cast("int")
-    return (
-        runs.withColumn(chunk, F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k))))
-        .withColumn(EVENT, F.explode(F.sequence(lo, hi)))
-        .select(series, entity, EVENT, rank, "start", "end")
-    )
+    credits = overlaps.select(series, F.inline(F.array(
+        credit("_x", entity, "_x_rank", rank), credit(entity, "_x", rank, "_x_rank"))))
+    return credits.groupBy(series, "driver_a", "driver_b").agg(F.sum("_n").cast("long").alias("events_ahead"))
 
 
 def top_k(df: DataFrame, series: str, order: list, k: int, place: str = "place") -> DataFrame:

@@ -12,6 +12,8 @@ position, date, ingest_seq) and can be passed for any other rank history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ EVENT = "event_no"
 SUCCESSOR_BLOCK = 4096
 RUN_CHUNK = 1024
 
+# Events per block where single events are looked up in runs: about as many runs start in a block as cross it.
+PROBE_BLOCK = 16
+
 
 def first_reports(rows: DataFrame, series: str = SERIES, entity: str = ENTITY, time: str = TIME,
                   rank: str = RANK, arrival: str = ARRIVAL) -> DataFrame:
@@ -57,11 +62,6 @@ def lineup(changes: DataFrame, series: str = SERIES, entity: str = ENTITY) -> Da
     return changes.where(F.col(EVENT) == 1).select(series, entity).distinct()
 
 
-def lineup_only(changes: DataFrame, starters: DataFrame, series: str = SERIES, entity: str = ENTITY) -> DataFrame:
-    """Changes of lineup members; later arrivals are dropped but keep their event numbers."""
-    return changes.join(starters, [series, entity], "left_semi")
-
-
 def _runs(changes: DataFrame, series: str, entity: str, rank: str) -> DataFrame:
     """Runs of constant rank of lineup members: (series, entity, start, end, rank, events).
 
@@ -121,23 +121,43 @@ def _runs(changes: DataFrame, series: str, entity: str, rank: str) -> DataFrame:
     return runs.unionByName(lead_in)
 
 
+def split_runs(runs: DataFrame, size: int = RUN_CHUNK) -> DataFrame:
+    """Runs cut at every multiple of ``size`` events; ``chunk`` numbers the stretches between the cuts."""
+    k = F.lit(size)
+    return runs.withColumn("chunk", F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k)))).withColumns({
+        "start": F.greatest(F.col("start"), F.col("chunk") * k).cast("int"),
+        "end": F.least(F.col("end"), F.col("chunk") * k + k - 1).cast("int"),
+    })
+
+
 def expand_runs(runs: DataFrame, series: str = SERIES, entity: str | None = ENTITY, rank: str | None = RANK,
-                spread: bool = False) -> DataFrame:
+                spread: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per event of each run [start, end], built in chunks so no array grows past RUN_CHUNK.
 
+    Columns in ``keep`` are carried along: joining what belongs to a series or
+    member to its few runs is far cheaper than joining it to the expanded rows.
     With ``spread`` the chunk rows (one per RUN_CHUNK events) are shuffled
     before they are expanded, so a run as long as a whole huge session is
     expanded by many tasks; use it where runs are few and long.
     """
-    chunk = "_ro_chunk"
-    k = F.lit(RUN_CHUNK)
-    lo = F.greatest(F.col("start"), F.col(chunk) * k).cast("int")
-    hi = F.least(F.col("end"), F.col(chunk) * k + k - 1).cast("int")
     cols = [c for c in (series, entity, EVENT, rank) if c is not None]
-    chunks = runs.withColumn(chunk, F.explode(F.sequence(F.floor(F.col("start") / k), F.floor(F.col("end") / k))))
+    chunks = split_runs(runs)
     if spread:
-        chunks = chunks.repartition(*[c for c in (series, entity, chunk) if c is not None])
-    return chunks.withColumn(EVENT, F.explode(F.sequence(lo, hi))).select(*cols)
+        chunks = chunks.repartition(*[c for c in (series, entity, "chunk") if c is not None])
+    return chunks.withColumn(EVENT, F.explode(F.sequence("start", "end"))).select(*cols, *keep)
+
+
+def runs_at(probes: DataFrame, runs: DataFrame, series: str = SERIES) -> DataFrame:
+    """Each probe (series, event_no and more) with every run of its series that holds the event.
+
+    Probes and runs meet in blocks of PROBE_BLOCK events, so a huge series is
+    spread over many tasks and no run is expanded event by event.
+    """
+    placed = probes.withColumn("chunk", F.floor(F.col(EVENT) / F.lit(PROBE_BLOCK)))
+    whole = runs.withColumns({"_ro_start": F.col("start"), "_ro_end": F.col("end")})
+    pieces = split_runs(whole, PROBE_BLOCK).withColumns({"start": F.col("_ro_start"), "end": F.col("_ro_end")})
+    held = placed.join(pieces.drop("_ro_start", "_ro_end"), [series, "chunk"])
+    return held.where(F.col(EVENT).between(F.col("start"), F.col("end"))).drop("chunk")
 
 
 def dense_timeline(changes: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
@@ -156,11 +176,6 @@ def event_spine(changes: DataFrame, series: str = SERIES) -> DataFrame:
     return expand_runs(runs, series, None, None, spread=True)
 
 
-def event_instants(changes: DataFrame, series: str = SERIES, time: str = TIME) -> DataFrame:
-    """(series, event_no, event_time): the instant of each event."""
-    return changes.select(series, EVENT, F.col(time).alias("event_time")).distinct()
-
-
 def rank_runs(changes: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """Runs of constant rank of lineup members with the series' event count.
 
@@ -169,7 +184,3 @@ def rank_runs(changes: DataFrame, series: str = SERIES, entity: str = ENTITY, ra
     ending at ``events``; the runs of a member tile 1..events without gaps.
     """
     return _runs(changes, series, entity, rank)
-
-
-def dense_from_runs(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
-    return expand_runs(runs, series, entity, rank)

@@ -366,9 +366,9 @@ def all_sessions_timeline_frame(spark: SparkSession, base: str) -> DataFrame:
     rows = relational.rows_of_known_sessions(
         t.positions.select("session_key", "driver_number", "position", "date", "ingest_seq"), t.sessions
     ).where(F.col("date").isNotNull())
-    dense = timeline.dense_timeline(timeline.numbered_changes(rows))
     years = t.sessions.groupBy("session_key").agg(F.max("year").alias("year"))
-    return dense.join(years, "session_key", "left")
+    runs = timeline.rank_runs(timeline.numbered_changes(rows)).join(years, "session_key", "left")
+    return timeline.expand_runs(runs, keep=["year"])
 
 
 def all_sessions_timeline(spark: SparkSession, base: str) -> DataFrame:

@@ -26,13 +26,16 @@ ZIP_SERIES_SQL = "WITH " + RACE_CTES + "SELECT session_key, driver_number, event
 
 
 def zip_series(spark: SparkSession, base: str) -> DataFrame:
-    """Each session's event labels zipped with every driver's rank list, the shorter padded with nulls."""
+    """Each session's event labels zipped with every driver's rank list, the shorter padded with nulls.
+
+    Lists hold a chunk of events each, so neither they nor the labels joined to them grow with the session.
+    """
     changes = race_changes(tables(spark, base), reused=True)
-    arrays = driver_series_of(changes)
-    labels = timeline.event_counts(changes, "session_key", "event_no", "events").select(
-        "session_key", F.sequence(F.lit(1), F.col("events")).alias("labels")
-    )
-    return reshape.zip_with_labels(arrays, labels)
+    keys = ["session_key", "chunk"]
+    arrays = reshape.series_arrays(timeline.split_runs(timeline.rank_runs(changes)), keys)
+    spans = timeline.event_counts(changes, "session_key", "event_no", "end").withColumn("start", F.lit(1))
+    labels = timeline.split_runs(spans).select(*keys, F.sequence("start", "end").alias("labels"))
+    return reshape.zip_with_labels(arrays, labels, keys).drop("chunk")
 
 
 def lineup_members(changes: DataFrame) -> list[int]:

@@ -23,7 +23,7 @@ winners AS (SELECT l.session_key, l.leader AS winner FROM leaders l JOIN n_event
 """
 
 
-def _race_runs(spark: SparkSession, base: str):
+def race_runs(spark: SparkSession, base: str):
     t = tables(spark, base)
     changes = race_changes(t, reused=True)
     return t, changes, timeline.rank_runs(changes)
@@ -47,7 +47,7 @@ def final_classification_of(runs: DataFrame) -> DataFrame:
 
 def final_classification(spark: SparkSession, base: str) -> DataFrame:
     """Start and finish rank of every lineup driver in each Race session, and places gained."""
-    _, _, runs = _race_runs(spark, base)
+    _, _, runs = race_runs(spark, base)
     return final_classification_of(runs)
 
 
@@ -59,7 +59,7 @@ SELECT session_key, place, driver_number, gained FROM (
 
 def top_gainers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The k drivers who gained the most places in each Race session."""
-    _, _, runs = _race_runs(spark, base)
+    _, _, runs = race_runs(spark, base)
     fc = final_classification_of(runs).where(F.col("gained").isNotNull())
     top = standings.top_k(fc, "session_key", [F.col("gained").desc(), F.col("driver_number")], k)
     return top.select("session_key", F.col("place").cast("int"), "driver_number", "gained")
@@ -131,7 +131,7 @@ WHERE position IS NOT NULL GROUP BY ALL"""
 
 def rank_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Events each lineup driver spent at each rank in each Race session."""
-    _, _, runs = _race_runs(spark, base)
+    _, _, runs = race_runs(spark, base)
     return standings.time_at_rank(runs).select("session_key", "driver_number", "position", F.col("events").cast("long"))
 
 
@@ -145,7 +145,7 @@ GROUP BY ALL"""
 
 def head_to_head(spark: SparkSession, base: str) -> DataFrame:
     """For each ordered pair of lineup drivers of a Race session, events at which a ran ahead of b."""
-    _, _, runs = _race_runs(spark, base)
+    _, _, runs = race_runs(spark, base)
     return standings.duels(runs)
 
 
@@ -154,6 +154,11 @@ sm AS (SELECT DISTINCT s.session_key, m.year, m.circuit_short_name FROM sessions
 SELECT w.session_key, sm.year, sm.circuit_short_name, w.winner FROM winners w JOIN sm USING (session_key)"""
 
 
+def session_years(t) -> DataFrame:
+    """(session_key, year) of every session that has a meeting; the year is the meeting's."""
+    return _session_meeting(t).select("session_key", "year").distinct()
+
+
 def _session_meeting(t) -> DataFrame:
     s = t.sessions.select("session_key", "meeting_key").distinct()
     m = t.meetings.select("meeting_key", "year", "circuit_short_name").distinct()
@@ -162,7 +167,7 @@ def _session_meeting(t) -> DataFrame:
 
 def circuit_winners(spark: SparkSession, base: str) -> DataFrame:
     """Winner of every Race session with its meeting's year and circuit."""
-    t, _, runs = _race_runs(spark, base)
+    t, _, runs = race_runs(spark, base)
     return standings.winners(runs).join(_session_meeting(t), "session_key").select(
         "session_key", "year", "circuit_short_name", "winner"
     )
@@ -178,12 +183,9 @@ GROUP BY ALL"""
 
 def driver_season_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per season and driver: Race sessions started, wins, mean finishing rank."""
-    t, _, runs = _race_runs(spark, base)
+    t, _, runs = race_runs(spark, base)
     final = standings.start_and_finish(runs)
-    years = t.sessions.select("session_key", "meeting_key").distinct().join(
-        t.meetings.select("meeting_key", "year").distinct(), "meeting_key"
-    ).drop("meeting_key")
-    rows = final.join(standings.winners(runs), "session_key", "left").join(years, "session_key")
+    rows = final.join(standings.winners(runs), "session_key", "left").join(session_years(t), "session_key")
     return rows.groupBy("year", "driver_number").agg(
         F.count(F.lit(1)).alias("races"),
         F.sum(F.when(F.col("winner") == F.col("driver_number"), 1).otherwise(0)).cast("long").alias("wins"),
@@ -204,10 +206,30 @@ FROM lineup l LEFT JOIN d USING (session_key, driver_number) GROUP BY ALL"""
 
 def overtakes(spark: SparkSession, base: str) -> DataFrame:
     """Places won and lost by each lineup driver, counted event by event."""
-    _, _, runs = _race_runs(spark, base)
+    _, _, runs = race_runs(spark, base)
     return standings.rank_moves(runs)
 
 
+PIT_WINDOW_MOVES_SQL = "WITH " + RACE_CTES + """,
+loss AS (
+  SELECT b.session_key, b.driver_number, b.event_no, a.position AS was, b.position - a.position AS places
+  FROM timeline a JOIN timeline b ON a.session_key = b.session_key AND a.driver_number = b.driver_number
+   AND b.event_no = a.event_no + 1 WHERE b.position > a.position),
+judged AS (
+  SELECT l.session_key, l.driver_number, l.event_no, l.places, COALESCE(bool_or(c.position <= l.was), FALSE) AS back
+  FROM loss l LEFT JOIN timeline c ON c.session_key = l.session_key AND c.driver_number = l.driver_number
+   AND c.event_no BETWEEN l.event_no + 1 AND l.event_no + 5 GROUP BY ALL)
+SELECT i.session_key, i.driver_number, count(j.event_no) AS losses, count(*) FILTER (WHERE j.back) AS recovered,
+       COALESCE(sum(j.places) FILTER (WHERE j.back), 0) AS places_recovered
+FROM lineup i LEFT JOIN judged j USING (session_key, driver_number) GROUP BY ALL"""
+
+
+def pit_window_moves(spark: SparkSession, base: str, within: int = 5) -> DataFrame:
+    """Rank losses of each lineup driver, and those made good within a few events, as after a pit stop."""
+    _, _, runs = race_runs(spark, base)
+    return standings.recovered_losses(runs, within)
+
+
 TEAM_RACE_RESULTS_SQL = "WITH " + RACE_CTES + LEADERS_CTE + """,
 roster AS (SELECT DISTINCT session_key, driver_number, team_name FROM drivers WHERE team_name IS NOT NULL)
 SELECT f.session_key, r.team_name, count(*) AS cars, min(f.position) AS best_final
@@ -216,7 +238,7 @@ FROM final f JOIN roster r USING (session_key, driver_number) GROUP BY ALL"""
 
 def team_race_results(spark: SparkSession, base: str) -> DataFrame:
     """Each team's best finishing rank and cars in every Race session."""
-    t, _, runs = _race_runs(spark, base)
+    t, _, runs = race_runs(spark, base)
     final = standings.start_and_finish(runs)
     roster = t.drivers.where(F.col("team_name").isNotNull()).select("session_key", "driver_number", "team_name").distinct()
     return final.join(roster, ["session_key", "driver_number"]).groupBy("session_key", "team_name").agg(
@@ -251,10 +273,9 @@ def roster_labels(drivers: DataFrame) -> DataFrame:
 def timeline_with_driver_names(spark: SparkSession, base: str) -> DataFrame:
     """The Race timeline labelled with each driver's acronym, team and colour."""
     t = tables(spark, base)
-    dense = timeline.dense_timeline(race_changes(t, reused=True))
-    return dense.join(roster_labels(t.drivers), ["session_key", "driver_number"], "left").select(
-        "session_key", "driver_number", "event_no", "position", "name_acronym", "team_name", "team_colour", "full_name"
-    )
+    runs = timeline.rank_runs(race_changes(t, reused=True))
+    labelled = runs.join(roster_labels(t.drivers), ["session_key", "driver_number"], "left")
+    return timeline.expand_runs(labelled, keep=["name_acronym", "team_name", "team_colour", "full_name"])
 
 
 RANK_PERMUTATION_CHECK_SQL = "WITH " + RACE_CTES + """,
@@ -271,10 +292,10 @@ SELECT * FROM c WHERE nulls > 0 OR out_of_range > 0 OR distinct_positions < driv
 def rank_permutation_check(spark: SparkSession, base: str) -> DataFrame:
     """Events at which the lineup's carried ranks are not a permutation of 1..lineup size."""
     changes = race_changes(tables(spark, base), reused=True)
-    dense = timeline.dense_timeline(changes)
     sizes = timeline.lineup(changes).groupBy("session_key").agg(F.count(F.lit(1)).alias("drivers"))
     p = F.col("position")
-    checked = dense.join(sizes, "session_key").groupBy("session_key", "event_no", "drivers").agg(
+    dense = timeline.expand_runs(timeline.rank_runs(changes).join(sizes, "session_key"), keep=["drivers"])
+    checked = dense.groupBy("session_key", "event_no", "drivers").agg(
         F.sum(F.when(p.isNull(), 1).otherwise(0)).cast("long").alias("nulls"),
         F.count_distinct(p).alias("distinct_positions"),
         F.sum(F.when((p < 1) | (p > F.col("drivers")), 1).otherwise(0)).cast("long").alias("out_of_range"),

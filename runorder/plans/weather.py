@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runorder.operators import timeline
-from runorder.operators.asof import events_at_or_before, latest_at_or_before
+from runorder.operators.asof import latest_at_or_before, ranks_at
 from runorder.operators.broadcast import checked_broadcast
 from runorder.operators.relational import session_keys
 from runorder.plans.common import race_changes, tables
@@ -150,19 +149,9 @@ def positions_at_weather_readings(spark: SparkSession, base: str) -> DataFrame:
     """Each lineup driver's rank at the instant of each weather reading of a Race session."""
     t = tables(spark, base)
     changes = race_changes(t, reused=True)
-    events = changes.select("session_key", "date", "event_no").distinct()
     races = checked_broadcast(session_keys(t.meetings, t.sessions).select("session_key"))
     probes = (
         t.weather.where(F.col("session_key").isNotNull() & F.col("date").isNotNull())
-        .select("session_key", "date").join(races, "session_key", "left_semi")
-        .join(events.select("session_key").distinct(), "session_key", "left_semi")
-        .distinct()
+        .select("session_key", "date").join(races, "session_key", "left_semi").distinct()
     )
-    at = events_at_or_before(probes, events, "session_key", "date")
-    dense = timeline.dense_timeline(changes)
-    known = at.where(F.col("event_no") > 0).join(dense, ["session_key", "event_no"])
-    before_start = at.where(F.col("event_no") == 0).join(timeline.lineup(changes), "session_key").withColumn(
-        "position", F.lit(None).cast("long")
-    )
-    cols = ["session_key", F.col("date").alias("reading_time"), "driver_number", "position"]
-    return known.select(*cols).unionByName(before_start.select(*cols))
+    return ranks_at(probes, changes).withColumnRenamed("date", "reading_time")

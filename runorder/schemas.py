@@ -99,6 +99,24 @@ FEED_RESPONSES = _struct(
     ("body", StringType()),
 )
 
+INTERVALS = _struct(
+    ("session_key", LongType()),
+    ("meeting_key", LongType()),
+    ("driver_number", LongType()),
+    ("date", TimestampType()),
+    ("gap_to_leader", DoubleType()),
+    ("laps_behind", LongType()),
+    ("gap_to_ahead", DoubleType()),
+    ("lap_number", LongType()),
+)
+
+ENTRIES = _struct(
+    ("session_key", LongType()),
+    ("driver_number", LongType()),
+    ("driver_id", LongType()),
+    ("meeting_key", LongType()),
+)
+
 SESSION_DATA = _struct(
     ("location", StringType()),
     ("session_name", StringType()),
@@ -115,6 +133,8 @@ TABLES = {
     "positions": POSITIONS,
     "weather": WEATHER,
     "drivers": DRIVERS,
+    "intervals": INTERVALS,
+    "entries": ENTRIES,
     "feed_responses": FEED_RESPONSES,
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["meetings", "sessions", "positions", "weather", "drivers", "feed_responses"]
+TABLES = ["meetings", "sessions", "positions", "weather", "drivers", "intervals", "entries", "feed_responses"]
 
 
 def data_dir(name: str) -> str:
