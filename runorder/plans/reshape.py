@@ -1,4 +1,7 @@
-"""Reshaping jobs: series as arrays, zipped labels, the wide matrix and its round trip."""
+"""Reshaping jobs: series as arrays, zipped labels, the wide matrix and its round trip.
+
+Every job covers all Race sessions, or those of one ``location``.
+"""
 
 from __future__ import annotations
 
@@ -17,20 +20,20 @@ def driver_series_of(changes: DataFrame) -> DataFrame:
     return reshape.series_arrays(timeline.rank_runs(changes))
 
 
-def driver_series(spark: SparkSession, base: str) -> DataFrame:
+def driver_series(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Each lineup driver's ranks at events 1..N of a Race session as one list, nulls in place."""
-    return driver_series_of(race_changes(tables(spark, base), reused=True))
+    return driver_series_of(race_changes(tables(spark, base), location, reused=True))
 
 
 ZIP_SERIES_SQL = "WITH " + RACE_CTES + "SELECT session_key, driver_number, event_no, position FROM timeline"
 
 
-def zip_series(spark: SparkSession, base: str) -> DataFrame:
+def zip_series(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Each session's event labels zipped with every driver's rank list, the shorter padded with nulls.
 
     Lists hold a chunk of events each, so neither they nor the labels joined to them grow with the session.
     """
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     keys = ["session_key", "chunk"]
     arrays = reshape.series_arrays(timeline.split_runs(timeline.rank_runs(changes)), keys)
     spans = timeline.event_counts(changes, "session_key", "event_no", "end").withColumn("start", F.lit(1))
@@ -44,9 +47,9 @@ def lineup_members(changes: DataFrame) -> list[int]:
     return [r[0] for r in rows]
 
 
-def position_matrix(spark: SparkSession, base: str) -> DataFrame:
+def position_matrix(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Wide Race timeline: one row per session and event, one column per lineup car number."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     dense = timeline.dense_timeline(changes)
     return reshape.pivot_members(dense, lineup_members(changes))
 
@@ -55,9 +58,9 @@ MATRIX_ROUND_TRIP_SQL = "WITH " + RACE_CTES + """
 SELECT session_key, event_no, CAST(driver_number AS VARCHAR) AS driver, position FROM timeline"""
 
 
-def matrix_round_trip(spark: SparkSession, base: str) -> DataFrame:
+def matrix_round_trip(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Pivot the Race timeline wide and unpivot it back; absent cells drop, null ranks stay."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     dense = timeline.dense_timeline(changes)
     wide = reshape.pivot_members(dense, lineup_members(changes))
     starters = timeline.lineup(changes).select("session_key", F.col("driver_number").cast("string").alias("driver"))

@@ -1,4 +1,7 @@
-"""Standings jobs over the Race timeline: classification, leaders, duels, teams."""
+"""Standings jobs over the Race timeline: classification, leaders, duels, teams.
+
+Every job covers all Race sessions, or those of one ``location``.
+"""
 
 from __future__ import annotations
 
@@ -23,9 +26,9 @@ winners AS (SELECT l.session_key, l.leader AS winner FROM leaders l JOIN n_event
 """
 
 
-def race_runs(spark: SparkSession, base: str):
+def race_runs(spark: SparkSession, base: str, location: str | None = None):
     t = tables(spark, base)
-    changes = race_changes(t, reused=True)
+    changes = race_changes(t, location, reused=True)
     return t, changes, timeline.rank_runs(changes)
 
 
@@ -45,9 +48,9 @@ def final_classification_of(runs: DataFrame) -> DataFrame:
     )
 
 
-def final_classification(spark: SparkSession, base: str) -> DataFrame:
+def final_classification(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Start and finish rank of every lineup driver in each Race session, and places gained."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     return final_classification_of(runs)
 
 
@@ -57,9 +60,9 @@ SELECT session_key, place, driver_number, gained FROM (
   FROM fc WHERE gained IS NOT NULL) WHERE place <= 3"""
 
 
-def top_gainers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def top_gainers(spark: SparkSession, base: str, k: int = 3, location: str | None = None) -> DataFrame:
     """The k drivers who gained the most places in each Race session."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     fc = final_classification_of(runs).where(F.col("gained").isNotNull())
     top = standings.top_k(fc, "session_key", [F.col("gained").desc(), F.col("driver_number")], k)
     return top.select("session_key", F.col("place").cast("int"), "driver_number", "gained")
@@ -75,9 +78,9 @@ def leaders_with_times(changes: DataFrame) -> DataFrame:
     return standings.leaders(dense).join(times, ["session_key", "event_no"])
 
 
-def race_leaders(spark: SparkSession, base: str) -> DataFrame:
+def race_leaders(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Who led each Race session at each event, with the event's instant."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     return leaders_with_times(changes).select("session_key", "event_no", "event_time", "leader")
 
 
@@ -89,9 +92,9 @@ FROM leaders a LEFT JOIN leaders b ON a.session_key = b.session_key AND b.event_
 GROUP BY a.session_key"""
 
 
-def lead_changes(spark: SparkSession, base: str) -> DataFrame:
+def lead_changes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Times the lead changed hands in each Race session, and distinct leaders."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     led = standings.leaders(timeline.dense_timeline(changes))
     pairs = standings.previous_event(led, "session_key", ["leader"])
     changed = (F.col("event_no") >= 2) & ~F.col("leader").eqNullSafe(F.col("leader_prev"))
@@ -109,9 +112,9 @@ SELECT session_key, leader AS driver_number, count(*) AS events_led, sum(dur) AS
 FROM d WHERE leader IS NOT NULL GROUP BY ALL"""
 
 
-def time_led(spark: SparkSession, base: str) -> DataFrame:
+def time_led(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Events and seconds each driver led each Race session; the last event lasts 0 s."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     led = leaders_with_times(changes)
     with_next = standings.next_event(led, "session_key", ["event_time"])
     duration = F.coalesce(
@@ -129,9 +132,9 @@ SELECT session_key, driver_number, position, count(*) AS events FROM timeline
 WHERE position IS NOT NULL GROUP BY ALL"""
 
 
-def rank_distribution(spark: SparkSession, base: str) -> DataFrame:
+def rank_distribution(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Events each lineup driver spent at each rank in each Race session."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     return standings.time_at_rank(runs).select("session_key", "driver_number", "position", F.col("events").cast("long"))
 
 
@@ -143,9 +146,9 @@ FROM timeline a JOIN timeline b
 GROUP BY ALL"""
 
 
-def head_to_head(spark: SparkSession, base: str) -> DataFrame:
+def head_to_head(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """For each ordered pair of lineup drivers of a Race session, events at which a ran ahead of b."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     return standings.duels(runs)
 
 
@@ -165,9 +168,9 @@ def _session_meeting(t) -> DataFrame:
     return s.join(m, "meeting_key").drop("meeting_key")
 
 
-def circuit_winners(spark: SparkSession, base: str) -> DataFrame:
+def circuit_winners(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Winner of every Race session with its meeting's year and circuit."""
-    t, _, runs = race_runs(spark, base)
+    t, _, runs = race_runs(spark, base, location)
     return standings.winners(runs).join(_session_meeting(t), "session_key").select(
         "session_key", "year", "circuit_short_name", "winner"
     )
@@ -181,9 +184,9 @@ FROM final f JOIN sm USING (session_key) LEFT JOIN winners w USING (session_key)
 GROUP BY ALL"""
 
 
-def driver_season_summary(spark: SparkSession, base: str) -> DataFrame:
+def driver_season_summary(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Per season and driver: Race sessions started, wins, mean finishing rank."""
-    t, _, runs = race_runs(spark, base)
+    t, _, runs = race_runs(spark, base, location)
     final = standings.start_and_finish(runs)
     rows = final.join(standings.winners(runs), "session_key", "left").join(session_years(t), "session_key")
     return rows.groupBy("year", "driver_number").agg(
@@ -204,9 +207,9 @@ SELECT l.session_key, l.driver_number,
 FROM lineup l LEFT JOIN d USING (session_key, driver_number) GROUP BY ALL"""
 
 
-def overtakes(spark: SparkSession, base: str) -> DataFrame:
+def overtakes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Places won and lost by each lineup driver, counted event by event."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     return standings.rank_moves(runs)
 
 
@@ -224,9 +227,9 @@ SELECT i.session_key, i.driver_number, count(j.event_no) AS losses, count(*) FIL
 FROM lineup i LEFT JOIN judged j USING (session_key, driver_number) GROUP BY ALL"""
 
 
-def pit_window_moves(spark: SparkSession, base: str, within: int = 5) -> DataFrame:
+def pit_window_moves(spark: SparkSession, base: str, within: int = 5, location: str | None = None) -> DataFrame:
     """Rank losses of each lineup driver, and those made good within a few events, as after a pit stop."""
-    _, _, runs = race_runs(spark, base)
+    _, _, runs = race_runs(spark, base, location)
     return standings.recovered_losses(runs, within)
 
 
@@ -236,9 +239,9 @@ SELECT f.session_key, r.team_name, count(*) AS cars, min(f.position) AS best_fin
 FROM final f JOIN roster r USING (session_key, driver_number) GROUP BY ALL"""
 
 
-def team_race_results(spark: SparkSession, base: str) -> DataFrame:
+def team_race_results(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Each team's best finishing rank and cars in every Race session."""
-    t, _, runs = race_runs(spark, base)
+    t, _, runs = race_runs(spark, base, location)
     final = standings.start_and_finish(runs)
     roster = t.drivers.where(F.col("team_name").isNotNull()).select("session_key", "driver_number", "team_name").distinct()
     return final.join(roster, ["session_key", "driver_number"]).groupBy("session_key", "team_name").agg(
@@ -270,10 +273,10 @@ def roster_labels(drivers: DataFrame) -> DataFrame:
     )
 
 
-def timeline_with_driver_names(spark: SparkSession, base: str) -> DataFrame:
+def timeline_with_driver_names(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """The Race timeline labelled with each driver's acronym, team and colour."""
     t = tables(spark, base)
-    runs = timeline.rank_runs(race_changes(t, reused=True))
+    runs = timeline.rank_runs(race_changes(t, location, reused=True))
     labelled = runs.join(roster_labels(t.drivers), ["session_key", "driver_number"], "left")
     return timeline.expand_runs(labelled, keep=["name_acronym", "team_name", "team_colour", "full_name"])
 
@@ -289,9 +292,9 @@ c AS (
 SELECT * FROM c WHERE nulls > 0 OR out_of_range > 0 OR distinct_positions < drivers"""
 
 
-def rank_permutation_check(spark: SparkSession, base: str) -> DataFrame:
+def rank_permutation_check(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Events at which the lineup's carried ranks are not a permutation of 1..lineup size."""
-    changes = race_changes(tables(spark, base), reused=True)
+    changes = race_changes(tables(spark, base), location, reused=True)
     sizes = timeline.lineup(changes).groupBy("session_key").agg(F.count(F.lit(1)).alias("drivers"))
     p = F.col("position")
     dense = timeline.expand_runs(timeline.rank_runs(changes).join(sizes, "session_key"), keep=["drivers"])

@@ -1,7 +1,10 @@
 """Wide and long forms of a timeline keep every cell, nulls included."""
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from runorder.operators import reshape
+from runorder.plans import race
+from runorder.plans import reshape as plans
 
 # Four events of three cars; car 16 has no rank at event 4.
 MATRIX = [
@@ -40,3 +43,13 @@ def test_series_arrays_and_zip(spark):
     zipped = reshape.zip_with_labels(reshape.series_arrays(runs), labels)
     got = sorted((r.driver_number, r.event_no, r.position) for r in zipped.collect())
     assert (16, 5, None) in got and (44, 5, None) in got and len(got) == 10
+
+
+def test_one_location_has_only_its_own_race(spark):
+    base = data_dir("sf0.001")
+    place = race.race_events(spark, base).groupBy("location").count().orderBy("count", "location").first()["location"]
+    rows = race.race_timeline(spark, base, place).collect()
+    matrix = plans.position_matrix(spark, base, place)
+    assert sorted(map(int, matrix.columns[2:])) == sorted({r.driver_number for r in rows})
+    got = {(r.session_key, r.event_no, int(c)): r[c] for r in matrix.collect() for c in matrix.columns[2:] if r[c] is not None}
+    assert got == {(r.session_key, r.event_no, r.driver_number): r.position for r in rows if r.position is not None}
