@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runorder.llm import line_dedup, mixing, simhash, subwords, toxicity
@@ -30,13 +30,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart where ids are null or repeated, and orders them by id, null last. Only equal rows share a key."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*map(F.xxhash64, docs.columns)).alias("content"))
+
+
+def chosen_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``keyed`` joined with ``chosen``, which has a ``key`` once and, in ``n``, how many equal rows share it. One of them stays."""
+    if not chosen.where("n > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["key"])
+    return keyed.join(chosen, "key")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("id <=> component").groupBy("id").count()
-    if not kept.where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """One document of every group of near duplicates: the one with the smallest id, or any if none has an id."""
+    keyed = docs.withColumn("key", row_key(docs))
+    first = simhash.near_duplicates(keyed, "key").where("id = component")
+    return chosen_rows(keyed, first.groupBy(F.col("id").alias("key")).agg(F.count("*").alias("n"))).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,3 +139,16 @@ def test_pipeline_stages_follow_on_each_other(spark):
     assert sorted(r[0] for r in kept.where("doc_id % 10 = 0").select("doc_id").collect()) == [0, 60]
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == ["doc_id", "source", "tokens"] and 0 < out.count() <= 3 * len(rows)
+
+
+def test_every_group_of_near_duplicates_keeps_one_row_whatever_its_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    a, b, c, d, e, f = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(6))
+    # Made-up rows with null and repeated ids.
+    rows = [(None, a, "x"), (None, b, "x"), (None, b, "y"), (7, c, "x"), (7, d, "x"), (3, d, "x"), (9, e, "x"), (9, e, "x"), (None, e, "x"), (5, f, None), (5, f, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, a), (None, b), (7, c), (3, d), (9, e), (5, f)])
