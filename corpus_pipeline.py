@@ -51,9 +51,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, as rows of their own."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("id").agg(F.max("copies").cast("int").alias("copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    keyed = docs.withColumn("key", row_key(docs).cast("string"))
+    copies = mixing.mix_sources(keyed, doc_id="key").groupBy(F.col("id").alias("key")).agg(
+        F.sum("copies").cast("int").alias("copies"), F.count("*").alias("n")).where("copies > 0")
+    return chosen_rows(keyed, copies).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

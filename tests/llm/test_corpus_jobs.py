@@ -152,3 +152,20 @@ def test_every_group_of_near_duplicates_keeps_one_row_whatever_its_ids(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, a), (None, b), (7, c), (3, d), (9, e), (5, f)])
+
+
+def test_the_mix_meets_its_targets_where_ids_are_null_or_repeated(spark):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    # Made-up rows: half of the ids are null, the others repeated; some rows are equal.
+    rows = [(None if i % 2 else i % 6, " ".join("w" * rng.randint(1, 60)), "abc"[i % 3]) for i in range(600)] + [(1, "w w w", "a")] * 40
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    targets = {r["source"]: r["target"] for r in mixing.mix_sources(docs).select("source", "target").distinct().collect()}
+    taken, copies = Counter(), Counter()
+    for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect():
+        taken[r["source"]] += len(r["text"].split())
+        copies[tuple(r)] += 1
+    assert all(abs(taken[s] - t) <= max(8, 0.02 * t) for s, t in targets.items())
+    there = Counter(rows)
+    assert all(n <= 3 * there[row] for row, n in copies.items())
