@@ -29,12 +29,11 @@ SAVINGS = (1, 2, 3, 4, 6)  # bytes saved in a window, each a threshold whose sha
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` holds the intercept first. Without dictionaries every text scores ``base``."""
+    """``weights`` holds the intercept first. Without weights every text scores 0: nothing is known against it."""
 
     ordinary: bytes = b""
     toxic: bytes = b""
     weights: tuple[float, ...] = ()
-    base: float = 0.0
 
 
 def normalise(text: str | None) -> bytes:
@@ -86,6 +85,8 @@ def window_features(model: ToxicityModel):
 def typical_passages(sample: DataFrame, limit: int = 40) -> list[str]:
     """Character runs at least 50 times as common in toxic as in ordinary documents, most common first.
 
+    A run must be in 5 toxic documents, or in all if there are fewer.
+
     Overlapping runs are joined; one that adds no more than a letter to what is there is skipped, so a
     word with many endings counts as its stem.
     """
@@ -100,7 +101,7 @@ def typical_passages(sample: DataFrame, limit: int = 40) -> list[str]:
     n = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     counts = (sample.select("label", F.explode(grams("text")).alias("gram")).groupBy("gram")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-              .where((F.col("toxic") >= 5) & (F.col("toxic") / n[1] >= 50 * F.col("ordinary") / n[0])))
+              .where((F.col("toxic") >= min(5, n[1])) & (F.col("toxic") / n[1] >= 50 * F.col("ordinary") / n[0])))
     passages: list[str] = []
     for row in counts.orderBy(F.desc("toxic"), "gram").limit(50 * limit).collect():
         gram = row["gram"]
@@ -120,15 +121,18 @@ def typical_passages(sample: DataFrame, limit: int = 40) -> list[str]:
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000) -> ToxicityModel:
     """Dictionaries and threshold from up to ``per_class`` labelled documents of each kind.
 
-    Even ids by hash build the dictionaries, odd ones calibrate. Only passages,
-    frequent words and feature rows of the sample reach the driver. If a kind
-    is missing, the model is a constant.
+    Ids are ordered by hash; the first half of each kind builds the dictionaries,
+    the second calibrates. Only passages, frequent words and feature rows of the
+    sample reach the driver. If a kind has fewer than two documents, or nothing
+    tells the kinds apart, every text scores 0.
     """
-    sample = materialize(labelled_sample(docs, labels, label, per_class).withColumn(
-        "half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))))
-    kinds = {(r["half"], r["label"]) for r in sample.select("half", "label").distinct().collect()}
-    if len(kinds) < 4:
-        return ToxicityModel(base=float(bool(kinds) and all(c == 1 for _, c in kinds)))
+    sample = materialize(labelled_sample(docs, labels, label, per_class))
+    order = F.xxhash64("doc_id", F.lit(1))
+    ids = sample.groupBy("label").agg(F.sort_array(F.collect_set(order)).alias("ids")).where(F.size("ids") > 1)
+    middle = {r["label"]: r["middle"] for r in ids.select("label", F.expr("ids[size(ids) div 2]").alias("middle")).collect()}
+    if len(middle) < 2:
+        return ToxicityModel()
+    sample = sample.withColumn("half", (order >= F.when(F.col("label") == 1, middle[1]).otherwise(middle[0])).cast("int"))
     build = sample.where("half = 0")
     frequent = (build.where("label = 0").select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
                 .groupBy("word").count().orderBy(F.desc("count"), "word").limit(300))
@@ -136,7 +140,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
     typical = "".join(reversed(typical_passages(build)))
     model = ToxicityModel(common, typical.encode() + common)
     rows = sample.where("half = 1").select(window_features(model)("text").alias("x"), "label", "weight").collect()
-    weights = calibrate(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows]), np.array([r["weight"] for r in rows]))
+    x = np.array([r["x"] for r in rows])
+    weights = calibrate(x, np.array([r["label"] for r in rows]), np.array([r["weight"] for r in rows]))
+    if (x @ weights[1:] + weights[0] > -1e-9).all():  # all would be toxic, ordinary ones included
+        return ToxicityModel()
     return ToxicityModel(model.ordinary, model.toxic, tuple(weights))
 
 
@@ -164,7 +171,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Whole texts are scored. Null and empty texts have one empty window and get the score of a text without evidence.
     """
     if not model.weights:
-        return docs.withColumn("toxicity", F.lit(model.base))
+        return docs.withColumn("toxicity", F.lit(0.0))
     features = F.transform(F.array(window_features(model)("text")), lambda x: sum(
         (x[i] * w for i, w in enumerate(model.weights[1:])), F.lit(model.weights[0])))[0]
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-features)))

@@ -49,6 +49,22 @@ def test_toxicity_without_labels_is_constant(spark):
     assert {r[0] for r in toxicity.score_toxicity(docs, model).select("toxicity").collect()} == {0.0}
 
 
+def test_few_or_one_sided_labels_reject_no_ordinary_document(spark):
+    docs, labels = corpus(spark, insult, 60)
+    usable = labels.where(~held_out(F.col("doc_id")))
+    toxic, ordinary = (usable.where(F.col("toxic") == c).orderBy("doc_id") for c in (1, 0))
+
+    def rejected(sample):
+        scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, sample)).where("toxicity >= 0.5")
+        return {r["doc_id"] for r in scored.select("doc_id").collect()}
+
+    assert rejected(toxic) == rejected(toxic.limit(1).union(ordinary)) == set()
+    bad = {i for i in range(60) if i % 3 == 0}
+    for first in range(3):  # two labels give a model, whichever they are
+        found = rejected(toxic.offset(2 * first).limit(2).union(ordinary.limit(20)))
+        assert len(found & bad) / len(bad) > 2 * len(found - bad) / (60 - len(bad))
+
+
 def test_windows_cover_the_text_and_keep_words_whole():
     data = toxicity.normalise("some words " * 40 + "y" * 500)
     rows = toxicity.windows(data).tolist()
