@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Toxic documents go; lines that repeat earlier ones go; of near duplicates one
-document stays; sources are mixed to their target weights; the mix is encoded.
+document stays; sources are mixed to their target weights; the mix is encoded,
+and decoded again to check it.
 Each stage reads what the one before wrote.
 """
 
@@ -58,9 +59,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Document ids, sources and tokens."""
+    """Document ids, sources and tokens, and whether decoding the tokens gives the text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return subwords.encode(docs, model).select("doc_id", "source", "tokens")
+    both = subwords.decode(subwords.encode(docs, model), model)
+    return both.select("doc_id", "source", "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

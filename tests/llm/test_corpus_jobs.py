@@ -138,7 +138,8 @@ def test_pipeline_stages_follow_on_each_other(spark):
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
     assert sorted(r[0] for r in kept.where("doc_id % 10 = 0").select("doc_id").collect()) == [0, 60]
     out = corpus_pipeline.run(spark, folder)
-    assert out.columns == ["doc_id", "source", "tokens"] and 0 < out.count() <= 3 * len(rows)
+    assert out.where("not round_trip or round_trip is null").isEmpty()
+    assert out.columns == ["doc_id", "source", "tokens", "round_trip"] and 0 < out.count() <= 3 * len(rows)
 
 
 def test_every_group_of_near_duplicates_keeps_one_row_whatever_its_ids(spark):
