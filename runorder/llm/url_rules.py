@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from runorder.llm.common import table
 
@@ -50,6 +51,9 @@ def match_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     """
     host, path = host_and_path(F.col(url))
     urls = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"))
+    # Whole numbers travel as text: beside a null, pandas would turn them into floats, which are inexact above 2^53.
+    id_type = urls.schema["id"].dataType
+    carried = "string" if isinstance(id_type, IntegralType) else id_type.simpleString()
     urls = urls.withColumn("key", reversed_host(F.col("host"))).withColumn("tie", F.xxhash64("id", "path"))
     # Where to cut the sorted URLs: from a bounded sample. Equal hosts are cut by hash, so a hot host is shared out.
     parts = min(MAX_PARTS, -(-urls.count() // PART_ROWS))
@@ -67,7 +71,8 @@ def match_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
 
     marks = rules.select(F.explode(parts_of(reversed_host(F.col("host")))).alias("part"), reversed_host(F.col("host")).alias("key"),
                          F.lit(0).alias("kind"), F.length("path").alias("depth"), F.col("host"), F.col("path"), F.col("verdict"))
-    rows = urls.select(part_of("key", "tie").alias("part"), "key", F.lit(1).alias("kind"), F.lit(0).alias("depth"), "host", "path", "id")
+    rows = urls.select(part_of("key", "tie").alias("part"), "key", F.lit(1).alias("kind"), F.lit(0).alias("depth"), "host", "path",
+                       F.col("id").cast(carried).alias("id"))
     both = rows.unionByName(marks, allowMissingColumns=True)
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,8 +92,8 @@ def match_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
                 yield batch[batch["kind"] == 1][["id", "host", "path"]].assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
     ordered = both.repartition("part").sortWithinPartitions("part", "key", "kind", "depth")
-    id_type = urls.schema["id"].dataType.simpleString()
-    return ordered.mapInPandas(sweep, f"id {id_type}, host string, path string, rule string, verdict string")
+    found = ordered.mapInPandas(sweep, f"id {carried}, host string, path string, rule string, verdict string")
+    return found.withColumn("id", F.col("id").cast(id_type))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,15 @@ def test_closest_rule_wins_however_the_urls_are_parted(spark, monkeypatch):
     assert url_rules.match_urls(pages.where("false"), rules).count() == 0
 
 
+def test_large_page_ids_come_back_unchanged(spark):
+    ids = [2**53 + 1, 2**63 - 1, -2**63 + 1, 5, None]
+    pages = spark.createDataFrame([(i, "https://example.com/en/") for i in ids], "page_id bigint, url string")
+    rules = spark.createDataFrame(url_rules.SITE_RULES, "host string, path string, verdict string")
+    found = url_rules.match_urls(pages, rules)
+    assert found.schema["id"].dataType == pages.schema["page_id"].dataType
+    assert Counter(r["id"] for r in found.collect()) == Counter(ids)
+
+
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 50)
     rng = random.Random(9)
