@@ -7,6 +7,9 @@ that is very short or repeats itself.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from runorder.llm.common import BLANKS, let, split_words, table
 
 SYMBOLS = r"[#*$%&|<>]"
 NOTICES = r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookies?|enable javascript|lorem ipsum|sign (in|up)|log in)\b"
+MENU_LINES = 3  # so many short lines in a row are a menu; one or two may be headings
+MENU_LINE_CHARS = 40
+CLOSED = r"[.!?…。！？,;:，；：、][\"'”’»)\]]*\s*$"
 REPEAT_WORDS = 8
 MAX_LOST = 0.5  # share of the text
 
@@ -50,6 +56,17 @@ def line_fails(line: Column) -> Column:
     return no_sentence | (symbols * 25 > size) | shouting | ((size < 200) & line.rlike(NOTICES))
 
 
+def in_menu(lines: Column) -> Column:
+    """For each line, whether it lies in a run of MENU_LINES short lines or more, none with a closing mark."""
+    def runs(short):
+        def around(_, i):
+            windows = ([F.get(short, i + (k - j)) for k in range(MENU_LINES)] for j in range(MENU_LINES))
+            return reduce(or_, (F.coalesce(reduce(and_, window), F.lit(False)) for window in windows))
+        return F.transform(short, around)
+
+    return let(F.transform(lines, lambda x: (F.length(F.btrim(x, F.lit(BLANKS))) < MENU_LINE_CHARS) & ~x.rlike(CLOSED)), runs)
+
+
 def apply_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the text's measures, ``base_failed``, ``cleaned`` (the lines that pass) and ``kept``.
 
@@ -60,7 +77,8 @@ def apply_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     def judged(lines):
         worded = F.filter(lines, lambda x: F.btrim(x, F.lit(BLANKS)) != "")
         return let(worded, lambda w: F.struct((F.size(w) - F.size(F.array_distinct(w))).cast("bigint").alias("duplicates"),
-                                              F.array_join(F.filter(w, lambda x: ~line_fails(x)), "\n").alias("cleaned")))
+                                              let(in_menu(w), lambda menu: F.array_join(
+                                                  F.filter(w, lambda x, i: ~line_fails(x) & ~F.get(menu, i)), "\n")).alias("cleaned")))
 
     def measured(words):
         return F.struct(F.size(words).cast("bigint").alias("n"), F.length(F.array_join(words, "")).cast("bigint").alias("chars"),

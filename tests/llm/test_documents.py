@@ -126,3 +126,15 @@ def test_documents_that_lose_too_much_are_rejected(spark):
     out = quality_rules.apply_rules(spark.createDataFrame(rows, SCHEMA))
     assert texts(out, "kept") == {1: True, 2: True, 3: False}
     assert texts(out, "cleaned")[2] == prose
+
+
+def test_menus_of_short_lines_go_and_headings_stay(spark):
+    rng = random.Random(15)
+    menu = "\n".join(["Home", "News", "About us", "Our team", "Contact", "Press and media", "Jobs", "Shop", "Local weather today", "Sports", "Travel", "Archive"])
+    prose = [sentence(rng, 25) for _ in range(4)]
+    headed = "\n".join(["A heading", "Its second line", prose[0], "", "Another heading", prose[1], *prose[2:]])
+    verse = "\n".join(f"{sentence(rng, 4)[:-1]}{mark}" for mark in ",;,.,;,.")
+    rows = [(1, menu), (2, headed), (3, f"{menu}\n" + "\n".join(prose)), (4, verse)]
+    out = quality_rules.apply_rules(spark.createDataFrame(rows, SCHEMA))
+    assert texts(out, "kept") == {1: False, 2: True, 3: True, 4: True}
+    assert texts(out, "cleaned") == {1: "", 2: headed.replace("\n\n", "\n"), 3: "\n".join(prose), 4: verse}
