@@ -83,7 +83,8 @@ def test_clusters_agree_with_all_distances(spark, monkeypatch):
 def test_clusters_of_few_or_no_rows(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (None, [9.0, 9.0])], SCHEMA)
     got = clustering.cluster_vectors(df, size=2).collect()
-    assert sorted((r["vec_id"] or 0, r["cluster"]) for r in got) == [(0, 0), (1, 0), (1, 0)]
+    # Both centroids start equal; the first one takes all rows and moves away, the other stays.
+    assert sorted((r["vec_id"] or 0, r["cluster"]) for r in got) == [(0, 0), (1, 1), (1, 1)]
     assert clustering.cluster_vectors(df.where("false"), size=2).count() == 0
 
 
