@@ -13,7 +13,8 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runorder.session import output_root
@@ -21,7 +22,7 @@ from runorder.session import output_root
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
-def _check(name: str) -> str:
+def checked_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a table name: {name!r}")
     return name
@@ -29,16 +30,16 @@ def _check(name: str) -> str:
 
 def new_version_path(spark: SparkSession, name: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{output_root(spark)}/{_check(name)}/v{stamp}_{uuid.uuid4().hex[:8]}"
+    return f"{output_root(spark)}/{checked_name(name)}/v{stamp}_{uuid.uuid4().hex[:8]}"
 
 
 def _point(spark: SparkSession, name: str, path: str, fmt: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {_check(name)} AS SELECT * FROM {fmt}.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(name)} AS SELECT * FROM {fmt}.`{path}`")
 
 
 def folder_table(name: str, folder: str) -> str:
     """A table name of its own for each data folder."""
-    return f"{_check(name)}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{checked_name(name)}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def store(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
@@ -56,6 +57,13 @@ def store(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt:
     return spark.read.format(fmt).load(path)
 
 
+def store_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``store``, and the number of rows, counted while they are written."""
+    seen = Observation()
+    stored = store(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+    return stored, seen.get["rows"]
+
+
 def store_if_nonempty(df: DataFrame, name: str, partition_by: list[str] | None = None) -> bool:
     """Store only when ``df`` has rows; an empty result keeps the old table. True if stored."""
     if df.isEmpty():
@@ -66,7 +74,7 @@ def store_if_nonempty(df: DataFrame, name: str, partition_by: list[str] | None =
 
 def create_if_absent(spark: SparkSession, name: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """An empty typed table, unless a table of that name exists already."""
-    if not spark.catalog.tableExists(_check(name)):
+    if not spark.catalog.tableExists(checked_name(name)):
         path = new_version_path(spark, name)
         spark.createDataFrame([], schema).write.mode("errorifexists").format(fmt).save(path)
         _point(spark, name, path, fmt)
@@ -75,7 +83,7 @@ def create_if_absent(spark: SparkSession, name: str, schema: StructType, fmt: st
 
 def current(spark: SparkSession, name: str) -> DataFrame:
     """The stored rows of table ``name``."""
-    return spark.table(_check(name))
+    return spark.table(checked_name(name))
 
 
 def quarantine(df: DataFrame, name: str) -> str:

@@ -2,11 +2,13 @@
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from runorder.schemas import POSITION_RECORD, SESSION_DATA
 from runorder.sinks import tables as sinks
+from runorder.sinks import versions
 from runorder.sources import fetch, json_docs
 
 
@@ -57,3 +59,45 @@ def test_fetch_from_file_urls(spark):
     requests = spark.createDataFrame([("sessions", 7, url)], "endpoint string, query_key bigint, request_url string")
     got = fetch.fetch_responses(requests, tasks=1, pace_seconds=0.0).collect()
     assert len(got) == 1 and got[0].status_code == 200 and json.loads(got[0].body) == [{"session_key": 7}]
+
+
+def test_a_failing_request_gives_a_row_after_its_last_attempt(spark):
+    requests = spark.createDataFrame([("sessions", 7, "file:///nowhere/at/all")], "endpoint string, query_key bigint, request_url string")
+    began = time.time()
+    got = fetch.fetch_responses(requests, tasks=1, retries=2, pace_seconds=0.2).collect()
+    assert [r.status_code for r in got] == [fetch.NO_ANSWER] and time.time() - began > 0.2 + 0.4 + 0.8
+
+
+def test_request_ids_are_unique(spark):
+    rows = [(e, k) for e in ("meetings", "sessions", "weather", "position") for k in range(50)]
+    ids = spark.createDataFrame(rows, "endpoint string, query_key bigint").select(fetch.request_id().alias("i")).distinct()
+    assert ids.count() == len(rows)
+
+
+def test_seasons_are_replaced_one_by_one(spark):
+    schema = "year bigint, v string"
+    assert versions.stored_seasons(spark, "by_season") is None
+    versions.store_seasons(spark.createDataFrame([(2023, "a"), (2024, "b"), (None, "c")], schema), "by_season")
+    before = versions.current_parts(spark, "by_season")
+    assert versions.store_seasons(spark.createDataFrame([(2024, "d"), (2024, "e")], schema), "by_season") == [2024]
+    assert versions.store_seasons(spark.createDataFrame([], schema), "by_season") == []
+    stored = versions.stored_seasons(spark, "by_season")
+    assert sorted(r["v"] for r in stored.collect()) == ["a", "c", "d", "e"]
+    assert [r["v"] for r in stored.where("year = 2023").collect()] == ["a"]
+    after = versions.current_parts(spark, "by_season")
+    assert {p for p in after if after[p] != before[p]} == {"2024"}
+    plan = stored.where("year = 2023")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_a_stop_before_the_switch_leaves_all_old_tables(spark, monkeypatch):
+    one = lambda v: spark.createDataFrame([(v,)], "v string")
+    first = versions.store_tables({"a": one("old"), "b": one("old")}, "together")
+    monkeypatch.setattr(versions, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+    for frames in ({"a": one("new"), "b": one("new")}, {"a": one("new").selectExpr("raise_error('stopped') as v"), "b": one("new")}):
+        try:
+            versions.store_tables(frames, "together")
+        except BaseException:
+            pass
+        assert versions.stored_tables(spark, "together") == first
+        assert {spark.read.parquet(f"{first}/{t}.parquet").first()["v"] for t in "ab"} == {"old"}
