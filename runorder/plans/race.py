@@ -21,7 +21,8 @@ from runorder.plans.common import (
     race_timeline_of,
     tables,
 )
-from runorder.sinks.tables import store, write_json_lines
+from runorder.session import materialize
+from runorder.sinks.tables import store, store_ordered, write_json_lines
 
 # DuckDB CTEs shared by the Race statements: Race rows (each row once), first
 # reports, events, lineup, spine and the dense timeline (an as-of join).
@@ -289,18 +290,34 @@ def ordered_event_log(spark: SparkSession, base: str) -> DataFrame:
 
     Exact copies are collapsed with a count, numbered by a running sum that
     never holds more than one second of one session in a task, and expanded
-    again to consecutive numbers.
+    again to consecutive numbers. The log is stored in files that are in the same order.
     """
     t = tables(spark, base)
-    copies = (
+    copies = materialize(
         race_rows(t).groupBy("session_key", "driver_number", "position", "date", "ingest_seq")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     numbered = numbered_rows(number_rows(copies, "session_key", "date", ["ingest_seq"], weight="_copies", out="_last"))
-    return (
-        numbered.withColumn("seq", F.explode(F.sequence(F.col("_last") - F.col("_copies") + 1, F.col("_last"))))
-        .select("session_key", "seq", "event_no", "driver_number", "position", "ingest_seq")
-    )
+    log = numbered.withColumn("seq", F.explode(F.sequence(F.col("_last") - F.col("_copies") + 1, F.col("_last"))))
+    columns = ["session_key", "seq", "event_no", "driver_number", "position", "ingest_seq"]
+    return store_ordered(log.select(columns), "ordered_event_log", "session_key", "seq")
+
+
+RACE_REPLAY_LOG_SQL = "WITH " + RACE_CTES + """
+SELECT row_number() OVER (ORDER BY date, session_key, ingest_seq) AS replay_no, session_key, driver_number, position, date, ingest_seq
+FROM (SELECT DISTINCT ON (ingest_seq) * FROM race_rows)"""
+
+
+def race_replay_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every rank change of all Race sessions once, numbered in time order over the whole log.
+
+    It is stored in files that give the same order when read by name, so past races can be replayed
+    from them. Numbers are running sums over seconds and hours: no task sees more than one second of all sessions.
+    """
+    changes = materialize(race_rows(tables(spark, base)).dropDuplicates(["ingest_seq"]))
+    numbered = number_rows(changes.withColumn("log", F.lit(0)), "log", "date", ["session_key", "ingest_seq"], out="replay_no")
+    columns = ["replay_no", "session_key", "driver_number", "position", "date", "ingest_seq"]
+    return store_ordered(numbered.select(columns), "race_replay_log", "replay_no")
 
 
 LATE_ARRIVALS_SQL = "WITH " + RACE_CTES + """,

@@ -64,6 +64,14 @@ def store_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def store_ordered(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """``store`` in files that give the rows ordered by ``by`` when read by name, one after the other (up to 100,000 files).
+
+    Each file holds a range of the order, so no task sorts more than one range.
+    """
+    return store(df.repartitionByRange(*by).sortWithinPartitions(*by), name)
+
+
 def store_if_nonempty(df: DataFrame, name: str, partition_by: list[str] | None = None) -> bool:
     """Store only when ``df`` has rows; an empty result keeps the old table. True if stored."""
     if df.isEmpty():

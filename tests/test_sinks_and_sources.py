@@ -76,12 +76,12 @@ def test_request_ids_are_unique(spark):
 
 def test_seasons_are_replaced_one_by_one(spark):
     schema = "year bigint, v string"
-    assert versions.stored_seasons(spark, "by_season") is None
-    versions.store_seasons(spark.createDataFrame([(2023, "a"), (2024, "b"), (None, "c")], schema), "by_season")
+    assert versions.stored_parts(spark, "by_season") is None
+    versions.store_parts(spark.createDataFrame([(2023, "a"), (2024, "b"), (None, "c")], schema), "by_season", "year")
     before = versions.current_parts(spark, "by_season")
-    assert versions.store_seasons(spark.createDataFrame([(2024, "d"), (2024, "e")], schema), "by_season") == [2024]
-    assert versions.store_seasons(spark.createDataFrame([], schema), "by_season") == []
-    stored = versions.stored_seasons(spark, "by_season")
+    assert versions.store_parts(spark.createDataFrame([(2024, "d"), (2024, "e")], schema), "by_season", "year") == [2024]
+    assert versions.store_parts(spark.createDataFrame([], schema), "by_season", "year") == []
+    stored = versions.stored_parts(spark, "by_season")
     assert sorted(r["v"] for r in stored.collect()) == ["a", "c", "d", "e"]
     assert [r["v"] for r in stored.where("year = 2023").collect()] == ["a"]
     after = versions.current_parts(spark, "by_season")
@@ -101,3 +101,10 @@ def test_a_stop_before_the_switch_leaves_all_old_tables(spark, monkeypatch):
             pass
         assert versions.stored_tables(spark, "together") == first
         assert {spark.read.parquet(f"{first}/{t}.parquet").first()["v"] for t in "ab"} == {"old"}
+
+
+def test_ordered_files_give_the_order_back(spark):
+    rows = spark.range(20_000).selectExpr("pmod(xxhash64(id), 997) as k", "id as v")
+    files = sorted(sinks.store_ordered(rows, "in_order", "k", "v").inputFiles())
+    read = [tuple(r) for f in files for r in spark.read.parquet(f).coalesce(1).collect()]
+    assert read == sorted(map(tuple, rows.collect()))
