@@ -22,7 +22,7 @@ from runorder.session import materialize
 SHORTEST_GRAM, LONGEST_GRAM = 3, 5
 # With a mark at each end, a word of so many letters keeps at least one whole gram beside any edit.
 LEAST_LETTERS = SHORTEST_GRAM + LONGEST_GRAM - 1
-COMMON_GRAMS = 50_000  # grams in the dictionary, the commonest ones; all others count as rare
+COMMON_GRAMS = 200_000  # grams that the dictionary has at most, the commonest ones; all others count as rare
 LIST_WORDS = 20_000  # words in a list that isn't split
 TASK_ROWS = 100_000  # entries of lists that a task compares, more or less
 COMPARED = 512  # words compared with all others of a list at once
@@ -60,13 +60,18 @@ def rarest_grams(word: str, common: dict[str, int]) -> list[str]:
 
 
 def common_grams(words: DataFrame) -> dict[str, int]:
-    """The dictionary: how many places of all words hold each of the commonest grams."""
+    """The dictionary: how many places of all words hold each gram that is common.
+
+    A common gram fills at least one in ``COMMON_GRAMS`` of all places, so there can't be more of them than that.
+    """
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     sizes = F.sequence(F.lit(SHORTEST_GRAM), F.lit(LONGEST_GRAM))
     places = F.flatten(F.transform(sizes, lambda n: F.transform(
         F.sequence(F.lit(1), F.length("marked") - n + 1), lambda at: F.substr(F.col("marked"), at, n))))
-    counts = words.select(marked.alias("marked")).select(F.explode(places).alias("gram")).groupBy("gram").count()
-    return {r["gram"]: r["count"] for r in counts.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).collect()}
+    grams_of = words.select(marked.alias("marked")).select(places.alias("grams"))
+    least = (grams_of.agg(F.sum(F.size("grams"))).first()[0] or 0) / COMMON_GRAMS
+    counts = grams_of.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    return {r["gram"]: r["count"] for r in counts.where(F.col("count") >= max(least, 2)).collect()}
 
 
 def letter_pairs(word: str) -> int:
