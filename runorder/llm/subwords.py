@@ -30,8 +30,8 @@ from runorder.llm.common import table
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CHUNK_BYTES = 8_000_000  # text whose distinct words are encoded together
-KNOWN_WORDS = 500_000  # words remembered from earlier chunks of a task
+CHUNK_BYTES = 4_000_000  # text whose distinct words are encoded together
+KNOWN_WORDS = 250_000  # words remembered from earlier chunks of a task
 KNOWN_PAIRS = 2_000_000  # pairs of pieces, likewise
 
 
@@ -130,8 +130,8 @@ class Pieces:
                 self.words[word] = [*self.blanks(marks if alone else marks - 1), *joined[alone:]]
         for words in cut:
             yield np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
+        if len(self.words) > KNOWN_WORDS:  # common words are in every chunk, so those of the last one are kept
+            self.words = {word: self.words[word] for word in set(chain.from_iterable(cut))}
         if len(self.follows) > KNOWN_PAIRS:
             self.follows.clear()
 
@@ -157,6 +157,11 @@ def chunks(texts: pa.Array) -> Iterator[list[str]]:
     yield part
 
 
+def token_lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.array([], np.int32)))
+
+
 def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens``, the ids of the whole text's pieces; a column of that name is replaced.
 
@@ -168,9 +173,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
         model = pieces(name)
-        rows = [ids for part in chunks(texts) for ids in model.encode(part)]
-        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.array([], np.int32)))
+        return token_lists([ids for part in chunks(texts) for ids in model.encode(part)])
 
     return docs.withColumn("tokens", tokens(text))
 
@@ -191,10 +194,29 @@ def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens", text: st
     return encoded.withColumn(text, texts(tokens))
 
 
+def encode_checked(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``encode``, and ``round_trip``: whether decoding the tokens gives the text back (a null text counts as empty).
+
+    Both happen in one pass. As columns of their own, Spark would encode each text once more in order to decode it.
+    """
+    docs.sparkSession.sparkContext.addFile(model_file)
+    name = os.path.basename(model_file)
+
+    @F.arrow_udf("struct<tokens: array<int>, round_trip: boolean>")
+    def both(texts: pa.Array) -> pa.Array:
+        model, rows, same = pieces(name), [], []
+        for part in chunks(texts):
+            for plain, ids in zip(part, model.encode(part)):
+                rows.append(ids)
+                same.append(model.decode(ids) == plain)
+        return pa.StructArray.from_arrays([token_lists(rows), pa.array(same, pa.bool_())], ["tokens", "round_trip"])
+
+    found = both(text)
+    return docs.withColumns({"tokens": found["tokens"], "round_trip": found["round_trip"]})
+
+
 def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Every document's tokens, and whether decoding them gives the text back."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    both = decode(encode(docs, model_file), model_file)
-    return both.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"),
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return encode_checked(docs, model_file).select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), "round_trip")

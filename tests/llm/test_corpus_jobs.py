@@ -112,6 +112,10 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     for r in both:
         assert r["tokens"] == library.encode(r["text"] or "")
         assert r["decoded"] == (r["text"] or "")
+    checked = subwords.encode_checked(docs, MODEL)
+    assert {(r["doc_id"], tuple(r["tokens"]), r["round_trip"]) for r in checked.collect()} == {(r["doc_id"], tuple(r["tokens"]), True) for r in both}
+    marked = spark.createDataFrame([(1, "a\u2581b")], "doc_id bigint, text string")  # the mark comes back as a blank
+    assert not subwords.encode_checked(marked, MODEL).first()["round_trip"]
 
 
 def test_shards_hold_every_record_once_in_a_repeatable_order(spark):
