@@ -30,9 +30,9 @@ from runorder.llm.common import table
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CHUNK_BYTES = 4_000_000  # text whose distinct words are encoded together
-KNOWN_WORDS = 250_000  # words remembered from earlier chunks of a task
-KNOWN_PAIRS = 2_000_000  # pairs of pieces, likewise
+CHUNK_BYTES = 1_000_000  # text whose distinct words are encoded together
+KNOWN_WORDS = 120_000  # words remembered from earlier chunks of a task
+KNOWN_PAIRS = 500_000  # pairs of pieces, likewise
 
 
 class Pieces:
