@@ -65,7 +65,9 @@ def line_windows(docs: DataFrame, doc_id: str, text: str, min_bytes: int) -> Dat
                 F.array(found(after, 1), found(before, -1)))
         return F.flatten(F.transform(lines, at))
 
-    rows = docs.select(document_key(doc_id, text).alias("doc"), F.explode(let(written_lines(F.col(text)), around)).alias("x"))
+    # Keys and windows are made before the rows are multiplied; else every window would carry and hash the whole text.
+    found = docs.select(document_key(doc_id, text).alias("doc"), let(written_lines(F.col(text)), around).alias("windows"))
+    rows = found.select("doc", F.explode("windows").alias("x"))
     return rows.where((F.col("x.w.bytes") >= min_bytes) | (F.col("x.w.lines") == WINDOW_LINES)).select(
         "doc", F.least("x.at", "x.w.end").alias("first"), F.greatest("x.at", "x.w.end").alias("last"),
         "x.w.fingerprint", "x.w.content")
