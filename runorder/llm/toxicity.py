@@ -2,7 +2,8 @@
 
 Text that resembles a zstandard dictionary compresses to fewer bytes with it.
 Two dictionaries are trained: one on ordinary text, one on ordinary text plus
-the passages typical of toxic text. Each short window of a document is
+the words typical of toxic text. Parts that these words share with ordinary
+ones are in both, so that they save nothing. Each short window of a document is
 compressed with both; the bytes that the toxic dictionary saves, window by
 window, are the evidence. A logistic threshold over these savings is calibrated
 on documents that the dictionaries have not seen.
@@ -10,6 +11,7 @@ on documents that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +21,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runorder.llm.common import held_out, labelled_sample, table
+from runorder.llm.common import held_out, labelled_sample, let, table
 from runorder.session import materialize
 
 WINDOW_BYTES = 64
-GRAM = 6  # characters of the passages that the toxic dictionary is built from
-SAVINGS = (1, 2, 3, 4, 6)  # bytes saved in a window, each a threshold whose share of windows is a feature
+PART = 5  # characters of the word parts that toxic and ordinary text are compared by
+MORE_COMMON = 8  # how many times as common a toxic word or part is in toxic text
+WORDS = 2_000  # toxic words that a dictionary holds at most
+SAVINGS = (2, 4, 6, 8)  # bytes saved in a window, each a threshold whose share of windows is a feature
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,11 @@ def windows(data: bytes) -> np.ndarray:
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    # Small tables suit short windows. The greedy strategy indexes every byte of the dictionary; the fast ones skip some.
+    # Tables with a place for each byte of the dictionary, and no larger, as each window starts from a copy of them.
+    # The greedy strategy indexes every byte; the fast ones skip some.
+    log = max(12, len(dictionary).bit_length())
     params = zstandard.ZstdCompressionParameters(
-        window_log=12, hash_log=10, chain_log=10, search_log=4, min_match=4, target_length=0,
+        window_log=max(14, log), hash_log=log, chain_log=log, search_log=5, min_match=4, target_length=0,
         strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False)
     return zstandard.ZstdCompressor(compression_params=params, dict_data=content)
 
@@ -66,7 +72,7 @@ def savings(data: bytes, ordinary: zstandard.ZstdCompressor, toxic: zstandard.Zs
 
 
 def window_features(model: ToxicityModel):
-    """Column function of a text: shares of windows by saving, their mean saving and the three largest."""
+    """Column function of a text: shares of windows by saving, their mean saving, the mean of the three largest and the largest."""
 
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -76,53 +82,63 @@ def window_features(model: ToxicityModel):
             for text in texts:
                 saved = savings(normalise(text), *pair)
                 rows.append([*(float((saved >= k).mean()) for k in SAVINGS), float(np.maximum(saved, 0).mean()),
-                             float(np.sort(saved)[-3:].mean())])
+                             float(np.sort(saved)[-3:].mean()), float(saved.max())])
             yield pd.Series(rows, index=texts.index)
 
     return features
 
 
-def typical_passages(sample: DataFrame, limit: int = 40) -> list[str]:
-    """Character runs at least 50 times as common in toxic as in ordinary documents, most common first.
+def toxic_words(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Words that toxic documents of ``sample`` use too often for chance, most common first; and their ordinary parts.
 
-    A run must be in 5 toxic documents, or in all if there are fewer.
-
-    Overlapping runs are joined; one that adds no more than a letter to what is there is skipped, so a
-    word with many endings counts as its stem.
+    A word counts once for each pair of neighbours it stands between, so copies of one document count once. It is
+    taken if it is MORE_COMMON times as common in toxic text, and fewer than one of all words would be so by chance.
+    Where labels are too few for any such word, those with the most evidence are taken.
     """
-
-    @F.pandas_udf("array<string>")
-    def grams(texts: pd.Series) -> pd.Series:
-        def of(text):
-            words = {f" {w} " for w in text.lower().split()}
-            return list({w[i:i + GRAM] for w in words for i in range(max(1, len(w) - GRAM + 1))})
-        return texts.map(of)
-
-    n = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    counts = (sample.select("label", F.explode(grams("text")).alias("gram")).groupBy("gram")
-              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-              .where((F.col("toxic") >= min(5, n[1])) & (F.col("toxic") / n[1] >= 50 * F.col("ordinary") / n[0])))
-    passages: list[str] = []
-    for row in counts.orderBy(F.desc("toxic"), "gram").limit(50 * limit).collect():
-        gram = row["gram"]
-        after = next((i for i, p in enumerate(passages) if p.endswith(gram[:-1])), None)
-        before = next((i for i, p in enumerate(passages) if p.startswith(gram[1:])), None)
-        if any(gram in p for p in passages):
-            continue
-        if after is not None:
-            passages[after] += gram[-1]
-        elif before is not None:
-            passages[before] = gram[0] + passages[before]
-        elif len(passages) < limit and not any(gram[:-1] in p or gram[1:] in p for p in passages):
-            passages.append(gram)
-    return passages
+    def places(words):
+        return F.transform(words, lambda word, i: F.struct(
+            word.alias("word"), F.get(words, i - 1).alias("before"), F.get(words, i + 1).alias("after")))
+
+    seen = sample.select("label", F.explode(let(F.split(F.lower("text"), r"\s+"), places)).alias("x")).where("x.word != ''").distinct()
+    counts = materialize(seen.groupBy("x.word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    toxic, ordinary, tried = counts.agg(F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0)).first()
+    if not toxic or not ordinary:
+        return [], []
+    more_common = F.col("toxic") * ordinary >= F.col("ordinary") * toxic * MORE_COMMON
+    n, usual = F.col("toxic") + F.col("ordinary"), toxic / (toxic + ordinary)
+    share = F.col("toxic") / n
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = n * (share * F.log(share / usual) + rest)  # Chernoff's bound for so large a share, as a logarithm
+    telling = counts.where("toxic > 0").where(more_common).withColumn("evidence", evidence)
+    most = telling.agg(F.max("evidence")).first()[0] or 0.0
+    words = [r["word"] for r in telling.where(F.col("evidence") >= min(most, math.log(tried)))
+             .orderBy(F.desc("toxic"), "word").limit(WORDS).collect()]
+
+    def parts(word: str) -> list[str]:
+        return [f" {word} "[i:i + PART] for i in range(max(1, len(word) + 3 - PART))]
+
+    wanted = sample.sparkSession.createDataFrame([(p,) for p in sorted({p for w in words for p in parts(w)})], "part string")
+    spaced = F.concat(F.lit(" "), "word", F.lit(" "))
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(spaced) - (PART - 1), F.lit(1))), lambda i: F.substr(spaced, i, F.lit(PART)))
+    common = {r["part"] for r in counts.select("toxic", "ordinary", F.explode(cut).alias("part")).join(F.broadcast(wanted), "part")
+              .groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).where(~more_common).collect()}
+    shared: dict[str, None] = {}
+    for word in words:
+        run = ""
+        for part in [*parts(word), None]:
+            if part in common:
+                run = run + part[-1] if run else part
+            elif run:
+                shared[run] = None
+                run = ""
+    return words, list(shared)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000) -> ToxicityModel:
     """Dictionaries and threshold from up to ``per_class`` labelled documents of each kind.
 
     Ids are ordered by hash; the first half of each kind builds the dictionaries,
-    the second calibrates. Only passages, frequent words and feature rows of the
+    the second calibrates. Only toxic and frequent words and feature rows of the
     sample reach the driver. If a kind has fewer than two documents, or nothing
     tells the kinds apart, every text scores 0.
     """
@@ -136,9 +152,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
     build = sample.where("half = 0")
     frequent = (build.where("label = 0").select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
                 .groupBy("word").count().orderBy(F.desc("count"), "word").limit(300))
-    common = f" {' '.join(r['word'] for r in reversed(frequent.collect()))} ".encode()
-    typical = "".join(reversed(typical_passages(build)))
-    model = ToxicityModel(common, typical.encode() + common)
+    words, shared = toxic_words(build)
+    ordinary = "\n".join([*shared, f" {' '.join(r['word'] for r in reversed(frequent.collect()))} "]).encode()
+    model = ToxicityModel(ordinary, f" {' '.join(reversed(words))} \n".encode() + ordinary)
     rows = sample.where("half = 1").select(window_features(model)("text").alias("x"), "label", "weight").collect()
     x = np.array([r["x"] for r in rows])
     weights = calibrate(x, np.array([r["label"] for r in rows]), np.array([r["weight"] for r in rows]))
