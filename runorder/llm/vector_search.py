@@ -60,9 +60,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows with the largest inner product for each query row.
 
     ``vectors`` has vec_id and vector, whole numbers as doubles. ``is_query`` is a condition on vec_id. Null vectors,
-    and those whose length isn't the usual one, take no part. All rows are indexed; no row is ever skipped but by
+    and those whose length isn't the usual one, take no part, nor do rows without an id, which no answer could name. All rows are indexed; no row is ever skipped but by
     the bound, so the result is exact.
     """
+    vectors = vectors.where("vec_id is not null")
     sizes = vectors.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")

@@ -43,6 +43,15 @@ def test_toxicity_is_learnt_and_held_out_documents_are_judged(spark):
     assert all(0 <= s < 0.5 for s in odd.values()) and odd[500] == odd[501]
 
 
+def test_copies_of_a_toxic_document_add_no_words(spark):
+    rng = random.Random(9)
+    ordinary = [(0, " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(200))) for _ in range(60)]
+    copied = " ".join(["quibblefax", *(w + end for end in ("zyx", "xyz") for w in WORDS)])
+    toxic = [(1, insult(rng, text.split())) for _, text in ordinary[:20]] + [(1, copied)] * 30
+    words, shared = toxicity.toxic_words(spark.createDataFrame(ordinary + toxic, "label int, text string"))
+    assert set(words) == set(INSULTS) and all(s not in INSULTS for s in shared)
+
+
 def test_toxicity_without_labels_is_constant(spark):
     docs, labels = corpus(spark, insult, 5)
     model = toxicity.train_toxicity(docs, labels.where("false"))

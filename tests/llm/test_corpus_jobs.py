@@ -19,7 +19,7 @@ def test_top_k_agrees_with_all_scores(spark, monkeypatch):
     rng = np.random.default_rng(8)
     vectors = rng.normal(0, 0.3, (300, 6))
     vectors[100:200] = vectors[3]  # a third of the rows are equal
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [float("nan")] * 6), (902, [None] * 6), (903, [1.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [float("nan")] * 6), (902, [None] * 6), (903, [1.0]), (None, vectors[0].tolist())]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     whole = df.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     got = vector_search.top_k(whole, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()

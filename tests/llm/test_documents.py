@@ -70,6 +70,15 @@ def test_line_dedup_agrees_with_a_plain_search(spark):
             x for i, x in enumerate(lines) if long_enough([x]) and i in gone[d] and x not in got[d]]
 
 
+def test_very_long_texts_and_empty_tables_lose_repeated_lines_too(spark):
+    lines = [f"Line {i} of a very long text, with words enough to be judged alone." for i in range(30_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[:20_000], "The only new line here."])), (3, f"{lines[7]}\nshort")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = texts(line_dedup.dedup_lines(df))
+    assert got == {1: rows[0][1], 2: "The only new line here.", 3: "short"}
+    assert line_dedup.dedup_lines(df.where("false")).count() == 0
+
+
 def test_near_duplicates_agree_with_all_pairs(spark):
     rng = random.Random(3)
     base = [sentence(rng, 150) for _ in range(6)]
