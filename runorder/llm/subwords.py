@@ -25,6 +25,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from runorder.llm.common import table
 
@@ -197,22 +198,27 @@ def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens", text: st
 def encode_checked(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``encode``, and ``round_trip``: whether decoding the tokens gives the text back (a null text counts as empty).
 
-    Both happen in one pass. As columns of their own, Spark would encode each text once more in order to decode it.
+    Both happen in one pass, and rows leave it chunk by chunk, so a task never holds the tokens of a whole batch.
     """
     docs.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
+    kept = docs.drop("tokens", "round_trip")
+    at = kept.columns.index(text)
+    schema = StructType([*kept.schema, StructField("tokens", ArrayType(IntegerType())), StructField("round_trip", BooleanType())])
+    names = schema.names
 
-    @F.arrow_udf("struct<tokens: array<int>, round_trip: boolean>")
-    def both(texts: pa.Array) -> pa.Array:
-        model, rows, same = pieces(name), [], []
-        for part in chunks(texts):
-            for plain, ids in zip(part, model.encode(part)):
-                rows.append(ids)
-                same.append(model.decode(ids) == plain)
-        return pa.StructArray.from_arrays([token_lists(rows), pa.array(same, pa.bool_())], ["tokens", "round_trip"])
-
-    found = both(text)
-    return docs.withColumns({"tokens": found["tokens"], "round_trip": found["round_trip"]})
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pieces(name)
+        for batch in batches:
+            done = 0
+            for part in chunks(batch.column(at)):
+                rows = list(model.encode(part))
+                same = [model.decode(ids) == plain for plain, ids in zip(part, rows)]
+                columns = [*batch.slice(done, len(part)).columns, token_lists(rows), pa.array(same, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+                done += len(part)
+
+    return kept.mapInArrow(both, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
