@@ -61,8 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Document ids, sources and tokens, and whether decoding the tokens gives the text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    both = subwords.decode(subwords.encode(docs, model), model)
-    return both.select("doc_id", "source", "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return subwords.encode_checked(docs, model).select("doc_id", "source", "tokens", "round_trip")
 
 
 STAGES = [
