@@ -1,11 +1,10 @@
 """Removing runs of lines that an earlier document, or an earlier part of the same one, already has.
 
-Lines are hashed and winnowed: starting from every line, the shortest window of
-lines with at least ``min_bytes`` bytes is read forwards and backwards, and its
-smallest line hash is the window's fingerprint. A repeated run of that length
-contains whole windows, so it cannot escape. Windows are joined to the
-first appearance of the same fingerprint with the same lines; forward and
-backward windows together extend a match to both ends of the repeated run.
+Lines are hashed. Starting from every line, the shortest window of lines with at
+least ``min_bytes`` bytes is read forwards and backwards. A repeated run of that
+length contains whole windows, so it cannot escape. Windows are joined to the
+first appearance of the same lines; forward and backward windows together cover
+the repeated run to both ends.
 """
 
 from __future__ import annotations
