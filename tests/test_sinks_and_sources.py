@@ -3,10 +3,12 @@ import json
 import os
 import tempfile
 import time
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from runorder.schemas import POSITION_RECORD, SESSION_DATA
+from runorder.session import output_root
 from runorder.sinks import tables as sinks
 from runorder.sinks import versions
 from runorder.sources import fetch, json_docs
@@ -108,3 +110,9 @@ def test_ordered_files_give_the_order_back(spark):
     files = sorted(sinks.store_ordered(rows, "in_order", "k", "v").inputFiles())
     read = [tuple(r) for f in files for r in spark.read.parquet(f).coalesce(1).collect()]
     assert read == sorted(map(tuple, rows.collect()))
+
+
+def test_a_clusters_shared_warehouse_may_have_any_name():
+    shared = {"spark.sql.warehouse.dir": "file:/shared/spark-warehouse/"}
+    cluster = SimpleNamespace(conf=shared, sparkContext=SimpleNamespace(master="spark://cluster"))
+    assert output_root(cluster) == "file:/shared/spark-warehouse"
