@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runorder.operators.timeline import ENTITY, EVENT, RANK, SERIES
+from runorder.operators.timeline import ENTITY, EVENT, RANK, SERIES, chunks_together, first_event, gather_runs, unrolled
 
 
 def series_arrays(runs: DataFrame, series: str | list[str] = SERIES, entity: str = ENTITY, rank: str = RANK,
@@ -21,11 +21,7 @@ def series_arrays(runs: DataFrame, series: str | list[str] = SERIES, entity: str
     ``series`` may be several columns, such as a series and the chunk of a split run.
     """
     keys = [series, entity] if isinstance(series, str) else [*series, entity]
-    gathered = runs.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", F.col(rank).alias("r")))).alias("_runs")
-    )
-    expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["r"], (r["end"] - r["start"] + 1).cast("int"))))
-    return gathered.select(*keys, expanded.alias(out))
+    return gather_runs(runs, keys[:-1], entity, rank).select(*keys, unrolled(F.col("runs")).alias(out))
 
 
 def zip_with_labels(arrays: DataFrame, labels: DataFrame, series: str | list[str] = SERIES, entity: str = ENTITY,
@@ -42,7 +38,7 @@ def zip_with_labels(arrays: DataFrame, labels: DataFrame, series: str | list[str
 
 
 def pivot_members(dense: DataFrame, members: list, series: str = SERIES, entity: str = ENTITY,
-                  rank: str = RANK, mark_present: bool = False) -> DataFrame:
+                  rank: str = RANK, mark_present: bool = False, event: str = EVENT) -> DataFrame:
     """One row per (series, event), one column per member in ``members``.
 
     With ``mark_present`` each cell is a struct holding the rank, so a member
@@ -50,7 +46,25 @@ def pivot_members(dense: DataFrame, members: list, series: str = SERIES, entity:
     member with a null rank (a struct holding null).
     """
     cell = F.struct(F.col(rank).alias(rank)) if mark_present else F.col(rank)
-    return dense.groupBy(series, EVENT).pivot(entity, members).agg(F.first(cell))
+    return dense.groupBy(series, event).pivot(entity, members).agg(F.first(cell))
+
+
+def pivot_runs(runs: DataFrame, members: list, series: str = SERIES, entity: str = ENTITY, rank: str = RANK,
+               mark_present: bool = False) -> DataFrame:
+    """``pivot_members`` of the dense timeline that the runs stand for.
+
+    The members' runs are pivoted chunk by chunk and become events only then, so no row per member and event is shuffled.
+    """
+    gathered = gather_runs(chunks_together(runs, series), [series, "chunk"], entity, rank)
+    chunks = pivot_members(gathered, members, series, entity, "runs", event="chunk")
+    names = chunks.columns[2:]
+
+    def cell(run):
+        return F.struct(run["r"].alias(rank)) if mark_present else run["r"]
+
+    cells = [F.coalesce(unrolled(F.col(f"`{name}`"), cell), F.array()).alias(name) for name in names]
+    return chunks.select(series, "chunk", F.posexplode(F.arrays_zip(*cells)).alias("_at", "_cells")).select(
+        series, (first_event() + F.col("_at")).alias(EVENT), *[F.col("_cells")[name].alias(name) for name in names])
 
 
 def unpivot_members(wide: DataFrame, series: str = SERIES, label: str = "driver", rank: str = RANK,

@@ -12,9 +12,9 @@ position, date, ingest_seq) and can be passed for any other rank history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runorder.operators.ordered import event_counts, number_instants
@@ -130,6 +130,42 @@ def split_runs(runs: DataFrame, size: int = RUN_CHUNK) -> DataFrame:
     })
 
 
+def gather_runs(runs: DataFrame, keys: Sequence[str], entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """(keys, entity, runs): each member's runs in order, as an array of (start, end, r)."""
+    return runs.groupBy(*keys, entity).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", F.col(rank).alias("r")))).alias("runs"))
+
+
+def unrolled(runs: Column, cell: Callable[[Column], Column] = lambda run: run["r"]) -> Column:
+    """An array with one element per event from gathered runs: the rank, or what ``cell`` makes of a run."""
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(cell(run), (run["end"] - run["start"] + 1).cast("int"))))
+
+
+def chunks_together(runs: DataFrame, series: str = SERIES) -> DataFrame:
+    """Runs cut into chunks, all members' runs of one chunk in one task.
+
+    What is grouped by series and chunk afterwards isn't shuffled again, so runs are moved instead of the many events they stand for.
+    """
+    return split_runs(runs).repartition(series, "chunk")
+
+
+def first_event() -> Column:
+    """The first event of a row's chunk."""
+    return F.greatest(F.col("chunk") * RUN_CHUNK, F.lit(1)).cast("int")
+
+
+def lineups(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """One row per event: (series, event_no, lineup), where ``lineup`` holds every member's rank ``r`` and name ``e``."""
+    members = gather_runs(chunks_together(runs, series), [series, "chunk"], entity, rank).groupBy(series, "chunk").agg(
+        F.collect_list(F.struct("runs", F.col(entity).alias("e"))).alias("members"))
+    ranks = F.transform("members", lambda m: unrolled(m["runs"], lambda run: F.struct(run["r"].alias("r"), m["e"].alias("e"))))
+    # The outer transform has a single element, so that the members' ranks are unrolled once and not for every event.
+    events = F.flatten(F.transform(F.array(ranks), lambda every: F.transform(
+        F.sequence(F.lit(0), F.size(every[0]) - 1), lambda i: F.transform(every, lambda member: member[i]))))
+    return members.select(series, "chunk", F.posexplode(events).alias("_ro_at", "lineup")).select(
+        series, (first_event() + F.col("_ro_at")).alias(EVENT), "lineup")
+
+
 def expand_runs(runs: DataFrame, series: str = SERIES, entity: str | None = ENTITY, rank: str | None = RANK,
                 spread: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per event of each run [start, end], built in chunks so no array grows past RUN_CHUNK.

@@ -50,8 +50,7 @@ def lineup_members(changes: DataFrame) -> list[int]:
 def position_matrix(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Wide Race timeline: one row per session and event, one column per lineup car number."""
     changes = race_changes(tables(spark, base), location, reused=True)
-    dense = timeline.dense_timeline(changes)
-    return reshape.pivot_members(dense, lineup_members(changes))
+    return reshape.pivot_runs(timeline.rank_runs(changes), lineup_members(changes))
 
 
 MATRIX_ROUND_TRIP_SQL = "WITH " + RACE_CTES + """

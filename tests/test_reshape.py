@@ -2,7 +2,7 @@
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from runorder.operators import reshape
+from runorder.operators import reshape, timeline
 from runorder.plans import race
 from runorder.plans import reshape as plans
 
@@ -53,3 +53,21 @@ def test_one_location_has_only_its_own_race(spark):
     assert sorted(map(int, matrix.columns[2:])) == sorted({r.driver_number for r in rows})
     got = {(r.session_key, r.event_no, int(c)): r[c] for r in matrix.collect() for c in matrix.columns[2:] if r[c] is not None}
     assert got == {(r.session_key, r.event_no, r.driver_number): r.position for r in rows if r.position is not None}
+
+
+RUNS = [(1, 1, 1, 1100, 1, 1100), (1, 16, 1, 2, None, 1100), (1, 16, 3, 1100, 2, 1100), (1, 44, 1, 1050, 2, 1100), (1, 44, 1051, 1100, 1, 1100),
+        (2, 5, 1, 2, None, 2)]
+RUN_COLUMNS = "session_key bigint, driver_number bigint, start int, end int, position bigint, events int"
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().toString().split("== Physical Plan ==")[1].splitlines() if "Exchange" in line]
+
+
+def test_pivoted_runs_are_the_pivoted_timeline(spark):
+    runs = spark.createDataFrame(RUNS, RUN_COLUMNS)
+    wide = reshape.pivot_runs(runs, [1, 5, 16, 44], mark_present=True)
+    dense = timeline.expand_runs(runs)
+    expected = reshape.pivot_members(dense, [1, 5, 16, 44], mark_present=True)
+    assert sorted(map(str, wide.collect())) == sorted(map(str, expected.collect()))
+    assert shuffles(wide) and not any("event_no" in line for line in shuffles(wide))
