@@ -60,8 +60,5 @@ SELECT session_key, event_no, CAST(driver_number AS VARCHAR) AS driver, position
 def matrix_round_trip(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Pivot the Race timeline wide and unpivot it back; absent cells drop, null ranks stay."""
     changes = race_changes(tables(spark, base), location, reused=True)
-    dense = timeline.dense_timeline(changes)
-    wide = reshape.pivot_members(dense, lineup_members(changes))
-    starters = timeline.lineup(changes).select("session_key", F.col("driver_number").cast("string").alias("driver"))
-    cells = reshape.unpivot_members(wide).join(starters, ["session_key", "driver"], "left_semi")
-    return cells.select("session_key", "event_no", "driver", "position")
+    wide = reshape.pivot_runs(timeline.rank_runs(changes), lineup_members(changes), mark_present=True)
+    return reshape.unpivot_members(wide, marked=True)
