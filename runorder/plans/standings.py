@@ -73,9 +73,8 @@ SELECT l.session_key, l.event_no, e.event_time, l.leader FROM leaders l JOIN eve
 
 
 def leaders_with_times(changes: DataFrame) -> DataFrame:
-    dense = timeline.dense_timeline(changes)
     times = changes.groupBy("session_key", "event_no").agg(F.min("date").alias("event_time"))
-    return standings.leaders(dense).join(times, ["session_key", "event_no"])
+    return standings.leaders(timeline.rank_runs(changes)).join(times, ["session_key", "event_no"])
 
 
 def race_leaders(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
@@ -95,7 +94,7 @@ GROUP BY a.session_key"""
 def lead_changes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Times the lead changed hands in each Race session, and distinct leaders."""
     changes = race_changes(tables(spark, base), location, reused=True)
-    led = standings.leaders(timeline.dense_timeline(changes))
+    led = standings.leaders(timeline.rank_runs(changes))
     pairs = standings.previous_event(led, "session_key", ["leader"])
     changed = (F.col("event_no") >= 2) & ~F.col("leader").eqNullSafe(F.col("leader_prev"))
     return pairs.groupBy("session_key").agg(

@@ -2,7 +2,7 @@
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from runorder.operators import reshape, timeline
+from runorder.operators import reshape, standings, timeline
 from runorder.plans import race
 from runorder.plans import reshape as plans
 
@@ -64,6 +64,13 @@ def shuffles(df) -> list[str]:
     return [line for line in df._jdf.queryExecution().toString().split("== Physical Plan ==")[1].splitlines() if "Exchange" in line]
 
 
+def test_leaders_move_runs_instead_of_events(spark):
+    found = standings.leaders(spark.createDataFrame(RUNS, RUN_COLUMNS))
+    got = {(r.session_key, r.event_no): r.leader for r in found.collect()}
+    assert got == {(1, e): 1 for e in range(1, 1101)} | {(2, 1): None, (2, 2): None}
+    assert shuffles(found) and not any("event_no" in line for line in shuffles(found))
+
+
 def test_pivoted_runs_are_the_pivoted_timeline(spark):
     runs = spark.createDataFrame(RUNS, RUN_COLUMNS)
     wide = reshape.pivot_runs(runs, [1, 5, 16, 44], mark_present=True)
@@ -71,3 +78,9 @@ def test_pivoted_runs_are_the_pivoted_timeline(spark):
     expected = reshape.pivot_members(dense, [1, 5, 16, 44], mark_present=True)
     assert sorted(map(str, wide.collect())) == sorted(map(str, expected.collect()))
     assert shuffles(wide) and not any("event_no" in line for line in shuffles(wide))
+
+
+def test_lineups_hold_every_rank_of_an_event(spark):
+    found = timeline.lineups(spark.createDataFrame(RUNS, RUN_COLUMNS)).where("session_key = 1 and event_no in (2, 1024, 1100)")
+    got = {r.event_no: sorted((m.e, m.r) for m in r.lineup) for r in found.collect()}
+    assert got == {2: [(1, 1), (16, None), (44, 2)], 1024: [(1, 1), (16, 2), (44, 2)], 1100: [(1, 1), (16, 2), (44, 1)]}
