@@ -293,15 +293,13 @@ SELECT * FROM c WHERE nulls > 0 OR out_of_range > 0 OR distinct_positions < driv
 
 def rank_permutation_check(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Events at which the lineup's carried ranks are not a permutation of 1..lineup size."""
-    changes = race_changes(tables(spark, base), location, reused=True)
-    sizes = timeline.lineup(changes).groupBy("session_key").agg(F.count(F.lit(1)).alias("drivers"))
-    p = F.col("position")
-    dense = timeline.expand_runs(timeline.rank_runs(changes).join(sizes, "session_key"), keep=["drivers"])
-    checked = dense.groupBy("session_key", "event_no", "drivers").agg(
-        F.sum(F.when(p.isNull(), 1).otherwise(0)).cast("long").alias("nulls"),
-        F.count_distinct(p).alias("distinct_positions"),
-        F.sum(F.when((p < 1) | (p > F.col("drivers")), 1).otherwise(0)).cast("long").alias("out_of_range"),
+    _, _, runs = race_runs(spark, base, location)
+    drivers = F.size("lineup")
+    known = F.filter(F.col("lineup")["r"], lambda rank: rank.isNotNull())
+    checked = timeline.lineups(runs).select(
+        "session_key", "event_no", drivers.cast("long").alias("drivers"),
+        (drivers - F.size(known)).cast("long").alias("nulls"),
+        F.size(F.array_distinct(known)).cast("long").alias("distinct_positions"),
+        F.size(F.filter(known, lambda rank: (rank < 1) | (rank > drivers))).cast("long").alias("out_of_range"),
     )
-    return checked.where(
-        (F.col("nulls") > 0) | (F.col("out_of_range") > 0) | (F.col("distinct_positions") < F.col("drivers"))
-    ).select("session_key", "event_no", "drivers", "nulls", "distinct_positions", "out_of_range")
+    return checked.where((F.col("nulls") > 0) | (F.col("out_of_range") > 0) | (F.col("distinct_positions") < F.col("drivers")))
