@@ -1,10 +1,12 @@
 """Wide and long forms of a timeline keep every cell, nulls included."""
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from runorder.operators import reshape, standings, timeline
-from runorder.plans import race
+from runorder.plans import chart, race
 from runorder.plans import reshape as plans
+from runorder.plans import standings as standing_plans
 
 # Four events of three cars; car 16 has no rank at event 4.
 MATRIX = [
@@ -84,3 +86,9 @@ def test_lineups_hold_every_rank_of_an_event(spark):
     found = timeline.lineups(spark.createDataFrame(RUNS, RUN_COLUMNS)).where("session_key = 1 and event_no in (2, 1024, 1100)")
     got = {r.event_no: sorted((m.e, m.r) for m in r.lineup) for r in found.collect()}
     assert got == {2: [(1, 1), (16, None), (44, 2)], 1024: [(1, 1), (16, 2), (44, 2)], 1100: [(1, 1), (16, 2), (44, 1)]}
+@pytest.mark.parametrize("job", [chart.gap_to_leader])
+def test_jobs_on_leaders_shuffle_no_single_events(spark, job):
+    found = shuffles(job(spark, data_dir("sf0.001")))
+    assert found and not any("event_no" in line.split("plan_id")[0] for line in found)
+
+
