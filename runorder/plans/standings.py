@@ -73,8 +73,12 @@ SELECT l.session_key, l.event_no, e.event_time, l.leader FROM leaders l JOIN eve
 
 
 def leaders_with_times(changes: DataFrame) -> DataFrame:
-    times = changes.groupBy("session_key", "event_no").agg(F.min("date").alias("event_time"))
-    return standings.leaders(timeline.rank_runs(changes)).join(times, ["session_key", "event_no"])
+    """(session_key, event_no, event_time, next_time, leader) of every event; ``next_time`` is null for the last one."""
+    chunks = standings.leaders_by_chunk(timeline.rank_runs(changes)).join(timeline.chunk_times(changes), ["session_key", "chunk"])
+    events = F.transform("leaders", lambda leader, i: F.struct(
+        (timeline.first_event() + i).alias("event_no"), F.get("times", i).alias("event_time"),
+        F.get("times", i + 1).alias("next_time"), leader.alias("leader")))
+    return chunks.select("session_key", F.inline(events))
 
 
 def race_leaders(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:

@@ -92,3 +92,14 @@ def test_jobs_on_leaders_shuffle_no_single_events(spark, job):
     assert found and not any("event_no" in line.split("plan_id")[0] for line in found)
 
 
+def test_wet_events_meet_leaders_in_one_join_of_events(spark):
+    plan = standing_plans.leaders_with_times(timeline.numbered_changes(spark.createDataFrame(
+        [], "session_key bigint, driver_number bigint, position bigint, date timestamp, ingest_seq bigint")))
+    assert not any("hashpartitioning(session_key" in line and "event_no" in line.split("plan_id")[0] for line in shuffles(plan))
+
+
+# A loss at the last event of a block of 4,096 is made good in the next block; another is never made good.
+LOSSES = [(1, 4, 1, 4094, 3, 9000), (1, 4, 4095, 4097, 5, 9000), (1, 4, 4098, 8191, 2, 9000), (1, 4, 8192, 9000, 4, 9000),
+          (1, 5, 1, 9000, None, 9000)]
+
+
