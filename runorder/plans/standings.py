@@ -118,13 +118,9 @@ FROM d WHERE leader IS NOT NULL GROUP BY ALL"""
 def time_led(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Events and seconds each driver led each Race session; the last event lasts 0 s."""
     changes = race_changes(tables(spark, base), location, reused=True)
-    led = leaders_with_times(changes)
-    with_next = standings.next_event(led, "session_key", ["event_time"])
-    duration = F.coalesce(
-        (F.unix_micros("event_time_next") - F.unix_micros("event_time")) / F.lit(1_000_000.0), F.lit(0.0)
-    )
+    duration = F.coalesce((F.unix_micros("next_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0), F.lit(0.0))
     return (
-        with_next.where(F.col("leader").isNotNull())
+        leaders_with_times(changes).where(F.col("leader").isNotNull())
         .groupBy("session_key", F.col("leader").alias("driver_number"))
         .agg(F.count(F.lit(1)).alias("events_led"), F.sum(duration).alias("seconds_led"))
     )
