@@ -41,6 +41,20 @@ def leaders(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: s
         series, (timeline.first_event() + F.col("_ro_at")).alias(EVENT), "leader")
 
 
+def lead_changes(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """(series, lead_changes, leaders): how often another member, or none, led than at the event before, and how many led."""
+    led = F.col("leaders")
+    pairs = F.arrays_zip(F.slice(led, 1, F.size(led) - 1).alias("a"), F.slice(led, 2, F.size(led)).alias("b"))
+    chunks = leaders_by_chunk(runs, series, entity, rank).select(
+        series, "chunk", led[0].alias("first"), F.struct(F.element_at(led, -1).alias("leader")).alias("last"),
+        F.size(F.filter(pairs, lambda pair: ~pair["a"].eqNullSafe(pair["b"]))).alias("changes"), F.array_distinct(led).alias("leaders"))
+    before = F.lag("last").over(Window.partitionBy(series).orderBy("chunk"))  # one row per chunk
+    handed_over = F.when(F.col("before").isNotNull() & ~F.col("before.leader").eqNullSafe(F.col("first")), 1).otherwise(0)
+    return chunks.withColumn("before", before).groupBy(series).agg(
+        F.sum(F.col("changes") + handed_over).alias("lead_changes"),
+        F.size(F.array_compact(F.array_distinct(F.flatten(F.collect_set("leaders"))))).cast("long").alias("leaders"))
+
+
 def previous_event(df: DataFrame, series: str, cols: list[str], suffix: str = "_prev") -> DataFrame:
     """Join each event to the previous one of its series on event_no - 1 (an equi-join, no window)."""
     prev = df.select(series, (F.col(EVENT) + 1).alias(EVENT), *[F.col(c).alias(c + suffix) for c in cols])

@@ -98,13 +98,7 @@ GROUP BY a.session_key"""
 def lead_changes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Times the lead changed hands in each Race session, and distinct leaders."""
     changes = race_changes(tables(spark, base), location, reused=True)
-    led = standings.leaders(timeline.rank_runs(changes))
-    pairs = standings.previous_event(led, "session_key", ["leader"])
-    changed = (F.col("event_no") >= 2) & ~F.col("leader").eqNullSafe(F.col("leader_prev"))
-    return pairs.groupBy("session_key").agg(
-        F.sum(F.when(changed, 1).otherwise(0)).cast("long").alias("lead_changes"),
-        F.count_distinct("leader").alias("leaders"),
-    )
+    return standings.lead_changes(timeline.rank_runs(changes))
 
 
 TIME_LED_SQL = "WITH " + RACE_CTES + LEADERS_CTE + """,

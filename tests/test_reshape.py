@@ -86,7 +86,7 @@ def test_lineups_hold_every_rank_of_an_event(spark):
     found = timeline.lineups(spark.createDataFrame(RUNS, RUN_COLUMNS)).where("session_key = 1 and event_no in (2, 1024, 1100)")
     got = {r.event_no: sorted((m.e, m.r) for m in r.lineup) for r in found.collect()}
     assert got == {2: [(1, 1), (16, None), (44, 2)], 1024: [(1, 1), (16, 2), (44, 2)], 1100: [(1, 1), (16, 2), (44, 1)]}
-@pytest.mark.parametrize("job", [chart.gap_to_leader, standing_plans.time_led])
+@pytest.mark.parametrize("job", [chart.gap_to_leader, standing_plans.time_led, standing_plans.lead_changes])
 def test_jobs_on_leaders_shuffle_no_single_events(spark, job):
     found = shuffles(job(spark, data_dir("sf0.001")))
     assert found and not any("event_no" in line.split("plan_id")[0] for line in found)
