@@ -92,25 +92,40 @@ def time_at_rank(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, ra
     )
 
 
+def block_of(event: Column) -> Column:
+    return F.floor(event / F.lit(timeline.SUCCESSOR_BLOCK))
+
+
+def with_rank_before(runs: DataFrame, series: str, entity: str, rank: str, within: int = 0) -> DataFrame:
+    """Every run with ``before``, the rank that its member had until then, and ``best``, its best rank in runs that start soon after.
+
+    ``best`` covers runs that start in the next ``within`` events. Runs meet in blocks of events, so no task holds a member's
+    whole series: each run is also put in the block where its successor starts, and in those where it may count as soon after.
+    """
+    own = block_of(F.col("start"))
+    blocks = F.array_union(F.sequence(block_of(F.col("start") - within), own), F.array(block_of(F.col("end") + 1)))
+    block = Window.partitionBy(series, entity, "_block").orderBy("start")
+    earlier = F.lag(F.struct("end", rank)).over(block)
+    rows = runs.select(series, entity, "start", "end", rank, F.explode(blocks).alias("_block")).withColumn("_earlier", earlier)
+    if within:
+        rows = rows.withColumn("best", F.min(rank).over(block.rangeBetween(1, within)))
+    follows = F.col("_earlier.end") + 1 == F.col("start")
+    return rows.where(F.col("_block") == own).withColumn("before", F.when(follows, F.col("_earlier")[rank])).drop("_block", "_earlier", "end")
+
+
 def rank_steps(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """Boundaries of consecutive known runs: (series, entity, start, before, rank); both ranks may be equal."""
-    known = runs.where(F.col(rank).isNotNull())
-    before = known.select(series, entity, (F.col("end") + 1).alias("start"), F.col(rank).alias("before"))
-    return known.join(before, [series, entity, "start"]).select(series, entity, "start", "before", rank)
+    steps = with_rank_before(runs, series, entity, rank).where(F.col("before").isNotNull() & F.col(rank).isNotNull())
+    return steps.select(series, entity, "start", "before", rank)
 
 
 def rank_moves(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """Places won and lost per member, from the boundaries between consecutive known runs."""
-    d = rank_steps(runs, series, entity, rank).select(series, entity, (F.col("before") - F.col(rank)).alias("d"))
-    moves = d.groupBy(series, entity).agg(
+    d = with_rank_before(runs, series, entity, rank).select(series, entity, (F.col("before") - F.col(rank)).alias("d"))
+    return d.groupBy(series, entity).agg(
         F.sum(F.when(F.col("d") > 0, F.col("d")).otherwise(0)).alias("places_won"),
         F.sum(F.when(F.col("d") < 0, -F.col("d")).otherwise(0)).alias("places_lost"),
-        F.sum(F.when(F.col("d") != 0, 1).otherwise(0)).alias("moves"),
-    )
-    members = runs.select(series, entity).distinct()
-    return members.join(moves, [series, entity], "left").select(
-        series, entity,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("places_won", "places_lost", "moves")],
+        F.count_if(F.col("d") != 0).alias("moves"),
     )
 
 
@@ -119,25 +134,13 @@ def recovered_losses(runs: DataFrame, within: int, series: str = SERIES, entity:
 
     A loss is recovered if the member is back at its old rank, or better, at one
     of the next ``within`` events. Only a run that starts in that time can bring
-    it back, so losses and later runs meet in blocks of ``within`` events.
+    it back.
     """
-    steps = rank_steps(runs, series, entity, rank)
-    block = F.floor(F.col("start") / F.lit(within))
-    later = steps.select(series, entity, F.col("start").alias("_at"), F.col(rank).alias("_then"),
-                         F.explode(F.array(block, block - 1)).alias("_block"))
-    back = F.col("_at").between(F.col("start") + 1, F.col("start") + within) & (F.col("_then") <= F.col("before"))
-    losses = (
-        steps.where(F.col(rank) > F.col("before")).withColumn("_block", block)
-        .join(later, [series, entity, "_block"], "left")
-        .groupBy(series, entity, "start", (F.col(rank) - F.col("before")).alias("_places"))
-        .agg(F.max(F.coalesce(back, F.lit(False))).alias("_back"))
-    )
-    counts = losses.groupBy(series, entity).agg(
-        F.count("*").alias("losses"), F.count_if("_back").alias("recovered"),
-        F.sum(F.when(F.col("_back"), F.col("_places"))).alias("places_recovered"),
-    )
-    members = runs.select(series, entity).distinct()
-    return members.join(counts, [series, entity], "left").na.fill(0, ["losses", "recovered", "places_recovered"])
+    lost = F.col(rank) > F.col("before")
+    back = lost & (F.col("best") <= F.col("before"))
+    return with_rank_before(runs, series, entity, rank, within).groupBy(series, entity).agg(
+        F.count_if(lost).alias("losses"), F.count_if(back).alias("recovered"),
+        F.sum(F.when(back, F.col(rank) - F.col("before")).otherwise(0)).alias("places_recovered"))
 
 
 def duels(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:

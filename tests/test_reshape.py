@@ -103,3 +103,14 @@ LOSSES = [(1, 4, 1, 4094, 3, 9000), (1, 4, 4095, 4097, 5, 9000), (1, 4, 4098, 81
           (1, 5, 1, 9000, None, 9000)]
 
 
+def test_losses_and_recoveries_meet_across_blocks_without_a_join(spark):
+    runs = spark.createDataFrame(LOSSES, RUN_COLUMNS)
+    found = standings.recovered_losses(runs, 5)
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 2, 1, 2), (1, 5, 0, 0, 0)]
+    assert sorted(map(tuple, standings.recovered_losses(runs, 2).collect())) == [(1, 4, 2, 0, 0), (1, 5, 0, 0, 0)]
+    assert sorted(map(tuple, standings.rank_moves(runs).collect())) == [(1, 4, 3, 4, 3), (1, 5, 0, 0, 0)]
+    assert sorted(map(tuple, standings.rank_steps(runs).collect())) == [(1, 4, 4095, 3, 5), (1, 4, 4098, 5, 2), (1, 4, 8192, 2, 4)]
+    for plan in (found, standings.rank_moves(runs), standings.rank_steps(runs)):
+        assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
