@@ -167,6 +167,14 @@ def chunk_times(changes: DataFrame, series: str = SERIES, time: str = TIME) -> D
         F.array_sort(F.collect_set(time)).alias("times"))
 
 
+def event_times(changes: DataFrame, series: str = SERIES, time: str = TIME) -> DataFrame:
+    """(series, event_no, event_time, next_time) of every event; ``next_time`` is null for the last one."""
+    events = F.transform("times", lambda at, i: F.struct(
+        (first_event() + i).alias(EVENT), at.alias("event_time"), F.get("times", i + 1).alias("next_time")))
+    rows = chunk_times(changes, series, time).select(series, "chunk", F.inline(events))
+    return rows.where(F.col(EVENT) < (F.col("chunk") + 1) * RUN_CHUNK).drop("chunk")
+
+
 def lineups(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """One row per event: (series, event_no, lineup), where ``lineup`` holds every member's rank ``r`` and name ``e``."""
     members = chunk_members(runs, series, entity, rank)

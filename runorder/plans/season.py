@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runorder.operators import relational, standings, timeline
-from runorder.plans.common import tables
+from runorder.plans.common import race_changes, tables
 from runorder.plans.race import ALL_SESSIONS_TIMELINE_SQL, RACE_CTES
 from runorder.plans.standings import FINAL_CLASSIFICATION_SQL, OVERTAKES_SQL, race_runs, session_years
 from runorder.plans.weather import WEATHER_PICK_CTES, weather_at_events_of
@@ -67,16 +67,15 @@ def rain_and_overtaking(spark: SparkSession, base: str) -> DataFrame:
     """
     t, changes, runs = race_runs(spark, base)
     event = ["session_key", "event_no"]
-    times = changes.groupBy(*event).agg(F.min("date").alias("event_time"))
     condition = F.when(F.col("rainfall") == 1, "wet").when(F.col("rainfall") == 0, "dry")
     weather = weather_at_events_of(t, changes).select(*event, condition.alias("condition")).where("condition is not null")
     steps = (standings.rank_steps(runs).where("before != position")
              .groupBy("session_key", (F.col("start") - 1).alias("event_no")).agg(F.count("*").alias("steps")))
-    stretches = standings.next_event(times, "session_key", ["event_time"]).where("event_time_next is not null")
+    stretches = timeline.event_times(changes).where("next_time is not null")
     rows = stretches.join(weather, event).join(steps, event, "left").join(session_years(t), "session_key")
     # First one row per session, so that seasons are summed from few rows.
     sessions = rows.groupBy("year", "condition", "session_key").agg(
-        F.sum(hours_between(F.col("event_time"), F.col("event_time_next"))).alias("hours"),
+        F.sum(hours_between(F.col("event_time"), F.col("next_time"))).alias("hours"),
         F.coalesce(F.sum("steps"), F.lit(0)).alias("rank_changes"))
     return sessions.groupBy("year", "condition").agg(
         F.count("*").alias("races"), F.sum("hours").alias("hours"), F.sum("rank_changes").alias("rank_changes"),
