@@ -83,6 +83,14 @@ def winners(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: s
     return all_series.join(won, series, "left")
 
 
+def first_and_last_ranks(changes: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
+    """What ``start_and_finish`` gives, straight from numbered changes: a member's last known rank is also its final one."""
+    known = F.when(F.col(rank).isNotNull(), F.col(EVENT))
+    return changes.groupBy(series, entity).agg(
+        F.min(EVENT).alias("_ro_first"), F.max(F.when(F.col(EVENT) == 1, F.col(rank))).alias("start_position"),
+        F.max_by(rank, known).alias("final_position")).where("_ro_first = 1").drop("_ro_first")
+
+
 def time_at_rank(runs: DataFrame, series: str = SERIES, entity: str = ENTITY, rank: str = RANK) -> DataFrame:
     """(series, entity, rank, events): events spent at each non-null rank."""
     return (

@@ -137,13 +137,13 @@ LEFT JOIN ranks k ON k.session_key = p.qualifying AND k.driver_number = f.driver
 
 def qualifying_to_race(spark: SparkSession, base: str) -> DataFrame:
     """Each Race starter's rank at the end of the last Qualifying before it, on the grid and at the finish."""
-    t, _, runs = race_runs(spark, base)
-    final = standings.start_and_finish(runs)
+    t = tables(spark, base)
+    final = standings.first_and_last_ranks(race_changes(t))
     sessions = t.sessions.select("session_key", "meeting_key", "session_name", "date_start").distinct()
     qualifying = sessions.where(F.col("session_name") == QUALIFYING)
     rows = relational.rows_of_known_sessions(
         t.positions.select("session_key", "driver_number", "position", "date", "ingest_seq"), qualifying)
-    qualified = materialize(standings.start_and_finish(timeline.rank_runs(timeline.numbered_changes(rows)))).select(
+    qualified = materialize(standings.first_and_last_ranks(timeline.numbered_changes(rows))).select(
         F.col("session_key").alias("qualifying"), "driver_number", F.col("final_position").alias("qualifying_position"))
     before = qualifying.select("meeting_key", F.col("session_key").alias("qualifying"), F.col("date_start").alias("held")).join(
         qualified.select("qualifying").distinct(), "qualifying", "left_semi")

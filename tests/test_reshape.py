@@ -86,6 +86,8 @@ def test_lineups_hold_every_rank_of_an_event(spark):
     found = timeline.lineups(spark.createDataFrame(RUNS, RUN_COLUMNS)).where("session_key = 1 and event_no in (2, 1024, 1100)")
     got = {r.event_no: sorted((m.e, m.r) for m in r.lineup) for r in found.collect()}
     assert got == {2: [(1, 1), (16, None), (44, 2)], 1024: [(1, 1), (16, 2), (44, 2)], 1100: [(1, 1), (16, 2), (44, 1)]}
+
+
 @pytest.mark.parametrize("job", [chart.gap_to_leader, standing_plans.time_led, standing_plans.lead_changes])
 def test_jobs_on_leaders_shuffle_no_single_events(spark, job):
     found = shuffles(job(spark, data_dir("sf0.001")))
@@ -114,3 +116,10 @@ def test_losses_and_recoveries_meet_across_blocks_without_a_join(spark):
         assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_end_ranks_need_no_runs(spark):
+    changes = spark.createDataFrame(
+        [(1, 4, 1, None), (1, 4, 2, 3), (1, 4, 5, None), (1, 5, 1, 1), (1, 5, 3, 2), (1, 6, 2, 9), (1, 7, 1, None), (1, 7, 4, None)],
+        "session_key bigint, driver_number bigint, event_no int, position bigint")
+    found = standings.first_and_last_ranks(changes)
+    assert len(shuffles(found)) == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, standings.start_and_finish(timeline.rank_runs(changes)).collect()))
