@@ -1,10 +1,13 @@
 """Stored tables, JSON documents and fetching from file URLs."""
 import json
 import os
+import subprocess
+import sys
 import tempfile
 import time
 from types import SimpleNamespace
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from runorder.schemas import POSITION_RECORD, SESSION_DATA
@@ -116,3 +119,10 @@ def test_a_clusters_shared_warehouse_may_have_any_name():
     shared = {"spark.sql.warehouse.dir": "file:/shared/spark-warehouse/"}
     cluster = SimpleNamespace(conf=shared, sparkContext=SimpleNamespace(master="spark://cluster"))
     assert output_root(cluster) == "file:/shared/spark-warehouse"
+
+
+def test_fetching_tasks_need_no_copy_of_the_library(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", lambda frame, task, schema: task)
+    task = fetch.fetch_responses(spark.createDataFrame([], "endpoint string, query_key bigint, request_url string"))
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(task), check=True)
