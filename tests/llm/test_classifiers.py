@@ -1,6 +1,7 @@
 """The two learnt scores on made-up documents: accuracy on held-out ones, and odd input."""
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from runorder.llm import passage_quality, toxicity
@@ -81,6 +82,36 @@ def test_windows_cover_the_text_and_keep_words_whole():
     assert all(data[o] in b" y" for o, _ in rows)
 
 
+def test_one_short_insult_is_seen_in_text_that_hardly_compresses():
+    rng = random.Random(5)
+    ordinary = b" these are ordinary words "
+    pair = toxicity.compressor(ordinary), toxicity.compressor(b" twerp \n" + ordinary)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(400)]  # made up for this test
+    words[::20] = ["twerp"] * 20
+    data = toxicity.normalise(" ".join(words))
+    insulting = [b" twerp " in data[a:a + n] for a, n in toxicity.windows(data).tolist()]
+    saved = toxicity.savings(data, *pair)
+    assert not saved[~np.array(insulting)].any() and (saved[insulting] > 0).mean() >= 0.9
+
+
+def test_common_endings_of_insults_are_no_evidence():
+    ordinary = b" these are ordinary words "
+    pair = toxicity.compressor(ordinary), toxicity.compressor(b" muckbrown \n" + ordinary)
+    data = toxicity.normalise("shown grown flown blown known " * 20)
+    assert not toxicity.savings(data, *pair).any()
+
+
+def test_texts_without_evidence_are_never_toxic():
+    x = np.zeros((40, 7))
+    x[:2] = 3.0
+    y = np.array([1, 0] + [1] * 18 + [0] * 20)  # most toxic texts show no evidence either
+    weights = toxicity.calibrate(x, y, np.ones(40))
+    assert not weights or weights[0] < -1e-9
+    x[1], y[1] = 0.0, 1
+    weights = toxicity.calibrate(x, y, np.ones(40))
+    assert weights[0] < -1e-9 and weights[0] + 3.0 * sum(weights[1:]) > 0
+
+
 def test_one_bad_passage_is_found_by_attention(spark):
     docs, labels = corpus(spark, lambda rng, words: " ".join(words) + " " + "<#$> " * 150)
     model = passage_quality.train_quality(docs, labels)
